@@ -16,7 +16,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     the left side (coalesced with the right side for outer joins)."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("join_keys needs at least one key")
     r = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in keys else F.col(f"`{c}`")
                        for c in right.columns])
     cond = reduce(lambda a, b: a & b,

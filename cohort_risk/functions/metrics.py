@@ -117,7 +117,6 @@ def sensitivity_sweep(df: DataFrame, by: Sequence[str], label: str, prob: str,
     running sum over the (bounded) grid gives tp.
     """
     by = list(by)
-    grid = threshold_grid(steps)
     step = 1.0 / (steps - 1)
     p = F.col(prob)
     k0 = F.floor(p * (steps - 1)).cast("int")
@@ -129,10 +128,9 @@ def sensitivity_sweep(df: DataFrame, by: Sequence[str], label: str, prob: str,
     positives = df.where(F.col(label) == 1)
     per_reach = positives.groupBy(*by, reach.alias("__reach")).agg(
         F.count(F.lit(1)).alias("__cnt"))
-    groups = df.select(*by).distinct()
-    grid_df = df.sparkSession.createDataFrame(
-        [(i, t) for i, t in enumerate(grid)], "i INT, threshold DOUBLE")
-    full = groups.crossJoin(F.broadcast(grid_df))
+    full = (df.select(*by).distinct()
+            .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+            .withColumn("threshold", F.col("i") * F.lit(step)))
     counts = join_keys(full, per_reach.withColumnRenamed("__reach", "i"), [*by, "i"], "left") \
         .fillna(0, subset=["__cnt"])
     w_ge = Window.partitionBy(*by).orderBy(F.col("i").desc()).rowsBetween(

@@ -6,8 +6,10 @@ contributions to the log-odds. It comes from a node table (one row per node) or
 from a fitted MLlib GBT model. The ensemble itself is model-sized state on the
 driver; row data never leaves the executors:
 
-* ``margin`` compiles each tree into nested ``CASE WHEN`` expressions and sums
-  them, so scoring is a projection inside whole-stage code generation.
+* ``with_margin`` walks all trees over Arrow batches, vectorized over rows;
+  Spark projects the features and partitions the rows. (Compiling hundreds of
+  trees into one column expression exceeds the JVM's method size limit and
+  falls back to interpreted evaluation, which is far slower.)
 * ``shap_frame`` computes path-dependent Tree SHAP attributions (Lundberg et
   al., 2020) with a vectorized kernel over Arrow batches. For each leaf the
   distinct features on its path have an interval the row must fall in (``o``)
@@ -98,25 +100,57 @@ class TreeEnsemble:
                    "right_node INT, value DOUBLE, cover DOUBLE")
 
     # ------------------------------------------------------------------ scoring
-    def _tree_expr(self, tree: dict[int, Node], node_id: int, cols: dict[str, Column]) -> Column:
-        n = tree[node_id]
-        if n.is_leaf:
-            return F.lit(float(n.value or 0.0))
-        return F.when(cols[n.feature] < F.lit(n.threshold),
-                      self._tree_expr(tree, n.left, cols)).otherwise(
-            self._tree_expr(tree, n.right, cols))
-
-    def margin(self, cols: dict[str, Column]) -> Column:
-        """Sum of the leaf values each tree assigns; ``cols`` maps every model
-        feature to a DOUBLE column. Trees are summed as a balanced tree of
-        additions to keep generated code shallow."""
-        terms = [self._tree_expr(self.trees[t], 0, cols) for t in sorted(self.trees)]
-        if not terms:
-            return F.lit(0.0)
-        while len(terms) > 1:
-            terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i]
-                     for i in range(0, len(terms), 2)]
-        return terms[0]
+    def node_arrays(self) -> dict[str, np.ndarray]:
+        """All trees as flat node arrays (feature index, threshold, children,
+        leaf value, leaf flag) with each tree's root position."""
+        index = {f: i for i, f in enumerate(self.features)}
+        feat, thr, left, right, value, leaf, roots = [], [], [], [], [], [], []
+        depth = 0
+        for t in sorted(self.trees):
+            tree = self.trees[t]
+            base = len(feat)
+            pos = {nid: base + k for k, nid in enumerate(sorted(tree))}
+            roots.append(pos[0])
+            for nid in sorted(tree):
+                n = tree[nid]
+                feat.append(0 if n.is_leaf else index[n.feature])
+                thr.append(0.0 if n.is_leaf else float(n.threshold))
+                left.append(pos[nid] if n.is_leaf else pos[n.left])
+                right.append(pos[nid] if n.is_leaf else pos[n.right])
+                value.append(float(n.value or 0.0) if n.is_leaf else 0.0)
+                leaf.append(n.is_leaf)
+            depth = max(depth, _depth(tree, 0))
+        return {"feat": np.array(feat, dtype=np.int64), "thr": np.array(thr),
+                "left": np.array(left, dtype=np.int64), "right": np.array(right, dtype=np.int64),
+                "value": np.array(value), "roots": np.array(roots, dtype=np.int64),
+                "depth": depth}
+
+    def with_margin(self, df: DataFrame, cols: dict[str, Column], out: str = "margin") -> DataFrame:
+        """Append the ensemble's margin (sum of leaf values) to ``df``.
+
+        ``cols`` maps every model feature to a column. Features are projected
+        by Spark; the trees are walked over Arrow batches, all trees at once and
+        vectorized over rows, one level per step. Only the node arrays, whose
+        size the ensemble bounds, travel with the task.
+        """
+        arrays = self.node_arrays()
+        feats = list(self.features)
+        keep = df.columns
+        staged = df.select("*", *[cols[f].cast("double").alias(f"__f{i}")
+                                  for i, f in enumerate(feats)])
+        xcols = [f"__f{i}" for i in range(len(feats))]
+        schema = T.StructType([staged.schema[c] for c in keep]
+                              + [T.StructField(out, T.DoubleType())])
+
+        def run(batches):
+            for pdf in batches:
+                x = (pdf[xcols].to_numpy(dtype=np.float64) if xcols
+                     else np.zeros((len(pdf), 0)))
+                res = pdf[keep].copy()
+                res[out] = walk_margin(arrays, x)
+                yield res
+
+        return staged.mapInPandas(run, schema)
 
     # ---------------------------------------------------------- attributions
     def leaf_paths(self) -> list[tuple[float, list[tuple[int, float, float, float]]]]:
@@ -266,6 +300,26 @@ def ensemble_frame(spark, ensemble: TreeEnsemble) -> DataFrame:
     return spark.createDataFrame(ensemble.to_rows(), TreeEnsemble.NODE_SCHEMA)
 
 
+def _depth(tree: dict[int, Node], node_id: int) -> int:
+    n = tree[node_id]
+    return 0 if n.is_leaf else 1 + max(_depth(tree, n.left), _depth(tree, n.right))
+
+
+def walk_margin(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Sum over trees of the leaf each row reaches: left when x < threshold;
+    a missing (NaN) value goes right."""
+    n = x.shape[0]
+    if n == 0 or len(arrays["roots"]) == 0:
+        return np.zeros(n)
+    idx = np.broadcast_to(arrays["roots"], (n, len(arrays["roots"]))).copy()
+    rows = np.arange(n)[:, None]
+    for _ in range(arrays["depth"]):
+        xv = x[rows, arrays["feat"][idx]] if x.shape[1] else np.zeros(idx.shape)
+        go_left = xv < arrays["thr"][idx]
+        idx = np.where(go_left, arrays["left"][idx], arrays["right"][idx])
+    return arrays["value"][idx].sum(axis=1)
+
+
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
