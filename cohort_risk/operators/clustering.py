@@ -152,7 +152,7 @@ def kmeans_fit(df: DataFrame, variables: Sequence[str], impute_means: dict[str,
     try:
         best, best_cost = None, None
         for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0,
+            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9,
                            featuresCol="__features", initMode="k-means||").fit(points)
             cost = model.summary.trainingCost
             if best_cost is None or cost < best_cost:

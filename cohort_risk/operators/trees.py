@@ -96,6 +96,18 @@ class TreeEnsemble:
                             n.value, n.cover))
         return out
 
+    def head(self, n_trees: int) -> "TreeEnsemble":
+        """The first ``n_trees`` trees, in tree order; the feature list is kept."""
+        keep = sorted(self.trees)[:max(0, n_trees)]
+        return TreeEnsemble(trees={t: self.trees[t] for t in keep}, features=list(self.features))
+
+    def renamed(self, names: dict[str, str]) -> "TreeEnsemble":
+        """The same trees with features renamed through ``names``."""
+        trees = {t: {k: Node(n.node, names.get(n.feature, n.feature) if n.feature else None,
+                             n.threshold, n.left, n.right, n.value, n.cover)
+                     for k, n in tree.items()} for t, tree in self.trees.items()}
+        return TreeEnsemble(trees=trees, features=[names.get(f, f) for f in self.features])
+
     NODE_SCHEMA = ("tree INT, node INT, feature STRING, threshold DOUBLE, left_node INT, "
                    "right_node INT, value DOUBLE, cover DOUBLE")
 
@@ -271,7 +283,7 @@ def mllib_ensemble(model, feature_names: list[str], path: str) -> TreeEnsemble:
     ``1 / (1 + exp(-2 margin))``, so leaf values are doubled and tree weights
     applied."""
     model.write().save(path)
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     data = spark.read.parquet(f"{path}/data")
     rows = data.select("treeID", "nodeData.*").collect()
     weights = list(model.treeWeights)

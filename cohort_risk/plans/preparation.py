@@ -84,10 +84,15 @@ def training_rows(records: DataFrame) -> DataFrame:
     return label_filter(distinct_submissions(records))
 
 
-def matrix_spec(rows: DataFrame, vocab_rows: DataFrame | None = None) -> MatrixSpec:
+# Columns the jobs add to registry rows; never features.
+HELPER_COLUMNS = ("label", "split", "repeat_no", "fold")
+
+
+def matrix_spec(rows: DataFrame, vocab_rows: DataFrame | None = None,
+                exclude: tuple[str, ...] = HELPER_COLUMNS) -> MatrixSpec:
     """Feature roles from the schema; vocabulary fitted on ``vocab_rows``
     (the training rows by default)."""
-    kept = kept_columns(rows.columns)
+    kept = [c for c in kept_columns(rows.columns) if c not in exclude]
     roles = dict(roles_of(rows, kept))
     numeric = [c for c in kept if roles[c] == "numeric"]
     categorical = [c for c in kept if roles[c] == "categorical"]

@@ -74,16 +74,9 @@ def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
                            (F.col("__n__one") == 0).alias("is_first"))
 
 
-def quarantine_reasons(df: DataFrame, measures=presets.UPLOAD_MEASURES) -> DataFrame:
-    """Quarantined lines with their reason, first match wins: repeated copy of
-    an identical line, no measures, a measure that is not a number, a negative
-    measure. Identical lines are counted with one aggregation (combined
-    map-side), and all copies but one are emitted as repeats."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    repeats = grouped.where(F.col("__copies") > 1).select(
-        *LINE_KEYS, F.explode(F.sequence(F.lit(2), F.col("__copies"))).alias("__k")
-    ).select(*LINE_KEYS, F.lit("repeated_line").alias("reason"))
+def line_reason(df: DataFrame, measures=presets.UPLOAD_MEASURES):
+    """Why a single line cannot be scored, or null: no measures at all, a
+    measure that is not a number, or a negative measure (first match wins)."""
     present = [c for c in measures if c in df.columns]
     missing = [is_missing(F.col(c)) for c in present]
     all_missing = reduce(lambda a, b: a & b, missing, F.lit(True))
@@ -93,10 +86,23 @@ def quarantine_reasons(df: DataFrame, measures=presets.UPLOAD_MEASURES) -> DataF
         F.coalesce(~is_missing(F.col(c)) & is_decimal(F.col(c))
                    & (F.trim(F.col(c)).cast("double") < 0), F.lit(False)) for c in present],
         F.lit(False))
-    reason = (F.when(all_missing, F.lit("no_measures"))
-              .when(bad, F.lit("bad_number"))
-              .when(negative, F.lit("negative_value")))
-    single = grouped.select(*LINE_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (F.when(all_missing, F.lit("no_measures"))
+            .when(bad, F.lit("bad_number"))
+            .when(negative, F.lit("negative_value")))
+
+
+def quarantine_reasons(df: DataFrame, measures=presets.UPLOAD_MEASURES) -> DataFrame:
+    """Quarantined lines with their reason, first match wins: repeated copy of
+    an identical line, then the single-line reasons. Identical lines are
+    counted with one aggregation (combined map-side), and all copies but one
+    are emitted as repeats."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    repeats = grouped.where(F.col("__copies") > 1).select(
+        *LINE_KEYS, F.explode(F.sequence(F.lit(2), F.col("__copies"))).alias("__k")
+    ).select(*LINE_KEYS, F.lit("repeated_line").alias("reason"))
+    single = grouped.select(*LINE_KEYS, line_reason(grouped, measures).alias("reason")) \
+        .where(F.col("reason").isNotNull())
     return repeats.unionByName(single)
 
 

@@ -12,3 +12,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables (``{folder}/{name}.parquet``)."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A table as a file stream, in file order, with the table's own schema.
+
+    A table stored as a directory of files is streamed from that directory; a
+    table stored as a single file is streamed from its folder, filtered to
+    that file name.
+    """
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    reader = (spark.readStream.schema(static.schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    clean = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
+        parent, name = clean.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
