@@ -85,7 +85,8 @@ def column_roles(df: DataFrame, columns: Sequence[str] | None = None,
     """(column, role) with role id, audit, label, numeric or categorical.
     Dates, timestamps and text are categorical."""
     columns = df.columns if columns is None else columns
-    return [(c, column_role(c, df.schema[c].dataType, label, id_col, audit)) for c in columns]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [(c, column_role(c, types[c], label, id_col, audit)) for c in columns]
 
 
 def filled(x: Column, sentinel: float = presets.SENTINEL) -> Column:

@@ -137,22 +137,24 @@ class TreeEnsemble:
                 "value": np.array(value), "roots": np.array(roots, dtype=np.int64),
                 "depth": depth}
 
-    def with_margin(self, df: DataFrame, cols: dict[str, Column], out: str = "margin") -> DataFrame:
+    def with_margin(self, df: DataFrame, cols: dict[str, Column], out: str = "margin",
+                    keep: list[str] | None = None) -> DataFrame:
         """Append the ensemble's margin (sum of leaf values) to ``df``.
 
-        ``cols`` maps every model feature to a column. Features are projected
-        by Spark; the trees are walked over Arrow batches, all trees at once and
+        ``cols`` maps every model feature to a column; ``keep`` lists the
+        columns carried through (all by default). Features are projected by
+        Spark; the trees are walked over Arrow batches, all trees at once and
         vectorized over rows, one level per step. Only the node arrays, whose
         size the ensemble bounds, travel with the task.
         """
         arrays = self.node_arrays()
         feats = list(self.features)
-        keep = df.columns
-        staged = df.select("*", *[cols[f].cast("double").alias(f"__f{i}")
-                                  for i, f in enumerate(feats)])
+        keep = list(df.columns if keep is None else keep)
+        staged = df.select(*[F.col(f"`{c}`") for c in keep],
+                           *[cols[f].cast("double").alias(f"__f{i}") for i, f in enumerate(feats)])
         xcols = [f"__f{i}" for i in range(len(feats))]
-        schema = T.StructType([staged.schema[c] for c in keep]
-                              + [T.StructField(out, T.DoubleType())])
+        fields = {f.name: f for f in staged.schema.fields}
+        schema = T.StructType([fields[c] for c in keep] + [T.StructField(out, T.DoubleType())])
 
         def run(batches):
             for pdf in batches:
@@ -204,7 +206,8 @@ class TreeEnsemble:
         feats = self.features
         wide = df.select(*id_cols, *[cols[f].cast("double").alias(f"__x{i}")
                                      for i, f in enumerate(feats)])
-        id_fields = [wide.schema[c] for c in id_cols]
+        fields = {f.name: f for f in wide.schema.fields}
+        id_fields = [fields[c] for c in id_cols]
         schema = T.StructType(id_fields + [
             T.StructField("values", T.ArrayType(T.DoubleType())),
             T.StructField("attributions", T.ArrayType(T.DoubleType())),
