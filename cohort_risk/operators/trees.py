@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohort_risk.session import ensure_importable
+
 # Largest ensemble the driver will hold, in nodes.
 MAX_NODES = 2_000_000
 
@@ -164,6 +166,7 @@ class TreeEnsemble:
                 res[out] = walk_margin(arrays, x)
                 yield res
 
+        ensure_importable(staged.sparkSession)
         return staged.mapInPandas(run, schema)
 
     # ---------------------------------------------------------- attributions
@@ -223,6 +226,7 @@ class TreeEnsemble:
                 out["attributions"] = list(phi)
                 yield out
 
+        ensure_importable(wide.sparkSession)
         return wide.mapInPandas(run, schema).withColumn("base", F.lit(base))
 
 

@@ -8,6 +8,7 @@ survives the loss of an executor. The library never invents that folder; only
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused, never removed."""
     return work_path(spark, job, uuid.uuid4().hex)
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package.
+
+    Pandas UDFs defined here are pickled by reference to their module, so the
+    workers must find the package. The folder holding it is added to the
+    PYTHONPATH the session hands to new Python workers; on a cluster the package
+    must then sit at the same path on every node, or be shipped with
+    ``--py-files`` instead.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, root])

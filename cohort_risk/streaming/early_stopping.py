@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohort_risk import presets
-from cohort_risk.session import run_path
+from cohort_risk.session import ensure_importable, run_path
 from cohort_risk.sources.tables import read_stream, table_path
 from cohort_risk.streaming.sink import EpochSink
 
@@ -65,6 +65,7 @@ def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 def start_early_stopping(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                          available_now: bool = True, max_files: int = 1):
     stream = read_stream(spark, source, max_files)
+    ensure_importable(spark)
     per_fold = stream.groupBy(*KEYS).applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     sink = EpochSink(table_dir)
