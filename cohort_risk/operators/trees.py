@@ -76,7 +76,31 @@ class TreeEnsemble:
             if feat is not None and feat not in seen:
                 seen.add(feat)
                 features.append(feat)
-        return cls(trees=trees, features=features)
+        ensemble = cls(trees=trees, features=features)
+        ensemble.validate()
+        return ensemble
+
+    def validate(self) -> None:
+        """Reject a node table that cannot be walked: every tree needs a root
+        (node 0), every split a feature, a threshold and two existing children,
+        and every leaf a value. Scoring such a table would silently invent
+        splits or leaf values, so the first few broken nodes are reported."""
+        broken = []
+        for t in sorted(self.trees):
+            tree = self.trees[t]
+            if 0 not in tree:
+                broken.append(f"tree {t}: no root node")
+            for nid in sorted(tree):
+                n = tree[nid]
+                kind = "leaf" if n.is_leaf and n.threshold is None and n.left is None \
+                    and n.right is None else "split"
+                if kind == "leaf" and n.value is None:
+                    broken.append(f"tree {t} node {nid}: leaf without value")
+                elif kind == "split" and (n.feature is None or n.threshold is None
+                                          or n.left not in tree or n.right not in tree):
+                    broken.append(f"tree {t} node {nid}: incomplete split")
+        if broken:
+            raise ValueError(f"malformed tree nodes ({len(broken)}): " + "; ".join(broken[:5]))
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame) -> "TreeEnsemble":
