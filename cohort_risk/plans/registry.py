@@ -34,17 +34,23 @@ def distinct_submissions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates([presets.ID_COLUMN])
 
 
-def latest_submissions(df: DataFrame) -> DataFrame:
+def latest_submissions(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per participant key, the submission with the latest ``registered_at``
-    (ties to the larger ``record_id``), with every source column plus
-    ``participant_key`` and ``n_submissions`` (distinct record ids).
+    (ties to the larger ``record_id``), with the source ``columns`` (all by
+    default; the key columns always) plus ``participant_key`` and
+    ``n_submissions`` (distinct record ids).
 
     A grouped ``max_by`` with partial aggregation: a participant with many
-    submissions is combined map-side, so no key lands whole on one task.
+    submissions is combined map-side, so no key lands whole on one task. The
+    optimizer cannot prune fields inside the aggregated struct, so callers that
+    need few columns name them and the scan reads only those.
     """
+    keys = [presets.ID_COLUMN, "codigo_participante", "registered_at"]
+    cols = list(df.columns) if columns is None else \
+        keys + [c for c in columns if c not in keys]
+    df = df.select(*[F.col(f"`{c}`") for c in cols])
     subs = distinct_submissions(df).withColumn(
         "participant_key", participant_key(F.col("codigo_participante")))
-    cols = [c for c in df.columns]
     latest = subs.groupBy("participant_key").agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]),
                  F.struct("registered_at", presets.ID_COLUMN)).alias("s"),
@@ -91,7 +97,7 @@ def ingest_case_records(spark: SparkSession, folder: str) -> DataFrame:
 def centre_cohort_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per hospital: participants, label validity counts, recurrence rate, mean
     age and share of missing BMI in the clean cohort."""
-    c = latest_submissions(_records(spark, folder))
+    c = latest_submissions(_records(spark, folder), ["centro", presets.LABEL, "edad", "imc"])
     y = F.col(presets.LABEL)
     valid = y.isin(*presets.VALID_LABELS)
     edad, imc = F.col("edad"), F.col("imc")

@@ -51,16 +51,28 @@ def centroid_distances(spark: SparkSession, folder: str) -> DataFrame:
                                     for i in range(stage.k)])
 
 
-def score_records(df: DataFrame, ensemble: TreeEnsemble, stage: ClusterStage) -> DataFrame:
-    """Append ``margin`` and ``prob`` to registry rows."""
+def score_records(df: DataFrame, ensemble: TreeEnsemble, stage: ClusterStage,
+                  keep: list[str] | None = None) -> DataFrame:
+    """Append ``margin`` and ``prob`` to registry rows. Only the ``keep``
+    columns (all by default) and the features pass through the Python workers,
+    so callers name the few they need."""
     cols = feature_columns(df, ensemble.features, stage)
-    return ensemble.with_margin(df, cols).withColumn("prob", sigmoid(F.col("margin")))
+    return ensemble.with_margin(df, cols, keep=keep).withColumn("prob", sigmoid(F.col("margin")))
+
+
+def model_inputs(df: DataFrame, ensemble: TreeEnsemble, stage: ClusterStage | None) -> list[str]:
+    """The source columns the ensemble and cluster stage read: a column named
+    by a feature, the column of a one-hot feature ``{column}_{level}``, or a
+    cluster variable."""
+    variables = set(stage.variables) if stage else set()
+    return [c for c in df.columns
+            if c in variables or any(f == c or f.startswith(c + "_") for f in ensemble.features)]
 
 
 def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Uncalibrated recurrence probability of every registry row."""
     ensemble, stage = load_stored_model(spark, folder)
-    return score_records(_records(spark, folder), ensemble, stage).select(
+    return score_records(_records(spark, folder), ensemble, stage, keep=["record_id"]).select(
         "record_id", "margin", "prob")
 
 
@@ -69,13 +81,16 @@ def parsed_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_lines(parsed: DataFrame, ensemble: TreeEnsemble, stage: ClusterStage,
-                threshold: float = presets.DEFAULT_THRESHOLD) -> DataFrame:
-    """Score typed upload lines: margin, probability, class, band, cluster."""
+                threshold: float = presets.DEFAULT_THRESHOLD,
+                keep: list[str] | None = None) -> DataFrame:
+    """Score typed upload lines: margin, probability, class, band, cluster.
+    ``keep`` names the input columns carried to the output (all by default)."""
     cols = feature_columns(parsed, ensemble.features, stage)
     cluster = stage.feature_columns({c: F.col(f"`{c}`") for c in parsed.columns})
     p = F.col("risk_prob")
     with_cluster = parsed.select("*", cluster["cluster_group"].alias("cluster_group"))
-    return (ensemble.with_margin(with_cluster, cols)
+    keep = None if keep is None else [*keep, "cluster_group"]
+    return (ensemble.with_margin(with_cluster, cols, keep=keep)
             .withColumn("risk_prob", sigmoid(F.col("margin")))
             .withColumn("risk_class", rules.risk_class(p, threshold))
             .withColumn("risk_band", rules.risk_band(p)))
@@ -84,7 +99,8 @@ def score_lines(parsed: DataFrame, ensemble: TreeEnsemble, stage: ClusterStage,
 def score_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability, class, band and cluster of every uploaded line."""
     ensemble, stage = load_stored_model(spark, folder)
-    return score_lines(parsed_uploads(spark, folder), ensemble, stage).select(
+    return score_lines(parsed_uploads(spark, folder), ensemble, stage,
+                       keep=list(LINE_KEYS)).select(
         *LINE_KEYS, "margin", "risk_prob", "risk_class", "risk_band", "cluster_group")
 
 
@@ -162,9 +178,11 @@ def centre_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per hospital: mean predicted risk of the current cohort next to its
     observed recurrence rate."""
     ensemble, stage = load_stored_model(spark, folder)
-    cohort = latest_submissions(_records(spark, folder)).where(
+    records = _records(spark, folder)
+    cohort = latest_submissions(
+        records, ["centro", presets.LABEL, *model_inputs(records, ensemble, stage)]).where(
         F.col(presets.LABEL).isin(*presets.VALID_LABELS))
-    scored = score_records(cohort, ensemble, stage)
+    scored = score_records(cohort, ensemble, stage, keep=["centro", presets.LABEL])
     return scored.groupBy("centro").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("prob").alias("mean_prob"),
@@ -177,7 +195,7 @@ def upload_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload: lines, quarantined lines, risk band counts and mean risk."""
     ensemble, stage = load_stored_model(spark, folder)
     raw = read_table(spark, folder, "score_uploads")
-    scored = score_lines(parse_upload(raw), ensemble, stage)
+    scored = score_lines(parse_upload(raw), ensemble, stage, keep=["batch_id"])
     per_batch = scored.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("risk_band") == "high", 1)).alias("n_high"),
