@@ -40,22 +40,25 @@ def latest_submissions(df: DataFrame, columns: list[str] | None = None) -> DataF
     default; the key columns always) plus ``participant_key`` and
     ``n_submissions`` (distinct record ids).
 
-    A grouped ``max_by`` with partial aggregation: a participant with many
-    submissions is combined map-side, so no key lands whole on one task. The
-    optimizer cannot prune fields inside the aggregated struct, so callers that
-    need few columns name them and the scan reads only those.
+    The winner is found by a narrow grouped ``max_by`` over (key, time, id)
+    with partial aggregation, so a participant with many submissions is
+    combined map-side and no key lands whole on one task. The full rows are
+    then joined back on the unique ``record_id``: the wide rows cross the
+    network once (for de-duplication) and the join reuses that partitioning.
     """
     keys = [presets.ID_COLUMN, "codigo_participante", "registered_at"]
     cols = list(df.columns) if columns is None else \
         keys + [c for c in columns if c not in keys]
-    df = df.select(*[F.col(f"`{c}`") for c in cols])
-    subs = distinct_submissions(df).withColumn(
-        "participant_key", participant_key(F.col("codigo_participante")))
-    latest = subs.groupBy("participant_key").agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]),
-                 F.struct("registered_at", presets.ID_COLUMN)).alias("s"),
+    subs = distinct_submissions(df.select(*[F.col(f"`{c}`") for c in cols]))
+    winners = subs.select(
+        participant_key(F.col("codigo_participante")).alias("participant_key"),
+        "registered_at", presets.ID_COLUMN,
+    ).groupBy("participant_key").agg(
+        F.max_by(presets.ID_COLUMN, F.struct("registered_at", presets.ID_COLUMN))
+        .alias(presets.ID_COLUMN),
         F.count(F.lit(1)).alias("n_submissions"))
-    return latest.select("participant_key", "s.*", "n_submissions")
+    return subs.join(winners, presets.ID_COLUMN).select(
+        "participant_key", *[F.col(f"`{c}`") for c in cols], "n_submissions")
 
 
 def _input_tag(folder: str) -> str:
