@@ -57,3 +57,10 @@ def test_marker_quantiles_within_rank_error(spark, sf001):
             err = 1 + len(xs) / 1000
             assert got in xs
             assert below - err <= q * len(xs) <= at_or_below + err
+
+
+def test_cohort_profile_reads_only_needed_columns(spark, sf001):
+    # The free-text columns are long; a report that does not use them must not scan them.
+    plan = registry.centre_cohort_profile(spark, sf001)._jdf.queryExecution().executedPlan()
+    schemas = [line for line in plan.toString().splitlines() if "ReadSchema" in line]
+    assert schemas and not any("comentarios" in line for line in schemas)
