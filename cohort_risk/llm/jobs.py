@@ -8,11 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_risk.llm import exact_dedup, mixing, packing, quality, simhash
+from cohort_risk.llm import (chat, exact_dedup, language, mixing, neighbours, packing, quality,
+                              simhash, token_tree, toxicity)
 from cohort_risk.llm.samples import labelled_sample, share_held_out
 from cohort_risk.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -20,6 +22,24 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: E-mail addresses and telephone numbers, which are masked before a text is used.
+PERSONAL = {"@": r"[\w.+-]+@[\w-]+\.[\w.-]+", "": r"\+?\d[\d ()-]{7,}\d"}
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and what is left once personal data are masked."""
+    docs = read_table(spark, folder, "documents")
+    masked = docs.withColumn("edits", token_tree.masking_edits("text", PERSONAL, "[masked]"))
+    return (token_tree.count_after_edits(masked, tokenizer_file("byte_bpe_50k.tiktoken"))
+            .drop("tree"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
@@ -46,6 +66,42 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")))
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document, learned from three quarters of the marked ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = share_held_out("doc_id", 4, 2)
+    sample = labelled_sample(docs, docs.filter(~held_out), "lang", language.MOST_EXAMPLES)
+    return (language.identify(docs, language.fit(sample))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Each conversation's training text, checked by digests of what reads back from it."""
+    messages = conversations.withColumn("parts", chat.text_part("text"))
+    turns, loss = F.col("turns"), F.col("loss")
+    each = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (chat.format_chats(messages)
+            .withColumn("turns", chat.read_turns(F.col("formatted")))
+            .withColumn("loss", chat.read_loss(F.col("formatted"), F.col("loss_spans")))
+            .select("conv_id", F.size(turns).cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(each, "").cast("binary"), 256).alias("turns_sha256"),
+                    F.char_length(loss).cast("long").alias("loss_chars"),
+                    F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
+                    F.char_length("formatted").cast("long").alias("formatted_chars"),
+                    "n_tokens_attached"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from two thirds of the labels."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = share_held_out("doc_id", 3, 1)
+    sample = labelled_sample(docs, labels.filter(~held_out), "toxic", toxicity.MOST_EXAMPLES)
+    return (toxicity.score(docs, toxicity.fit(sample))
+            .select("doc_id", held_out.alias("held_out"), "score",
+                    (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+                    "evidence"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with balanced sources takes."""
     return (mixing.mix(read_table(spark, folder, "documents"))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_risk.llm.words import WordTable, slices, utf8
+from cohort_risk.llm.words import WordTable, end_to_end, slices, utf8
 from cohort_risk.session import ensure_importable, run_path
 
 END_ID = 1
@@ -51,9 +51,9 @@ def tokenizer_for(definition: str) -> WordTable:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        _TOKENIZERS[key] = WordTable(lambda words: [
+        _TOKENIZERS[key] = WordTable(lambda words: end_to_end([
             e.ids for e in tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)],
+                [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]),
             np.uint32)
     return _TOKENIZERS[key]
 

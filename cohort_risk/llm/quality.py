@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_risk.llm.words import WordTable, slices, starts_of, sums_by_run, utf8
+from cohort_risk.llm.words import WordTable, end_to_end, slices, starts_of, sums_by_run, utf8
 from cohort_risk.session import ensure_importable
 
 MOST_EXAMPLES = 20_000
@@ -45,7 +45,7 @@ class Settings:
     epochs: int = 3
 
 
-def _units(words: list[bytes]) -> list[list[int]]:
+def _units(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for word in words:
         own = []
@@ -54,7 +54,7 @@ def _units(words: list[bytes]) -> list[list[int]]:
                 own.append(_CAPITALS)
             own.append(zlib.crc32(unit.lower().encode("utf-8", "replace")))
         out.append(own)
-    return out
+    return end_to_end(out)
 
 
 _TABLE = WordTable(_units)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def utf8(column: str | Column) -> Column:
@@ -67,15 +67,22 @@ def looked_up(codes: dict, words: list, dtype=np.int64) -> np.ndarray:
     return np.fromiter(map(codes.__getitem__, words), dtype, len(words))
 
 
+def end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in one array, and how many each has."""
+    return (np.array([i for own in lists for i in own], np.int64),
+            np.array([len(own) for own in lists], np.int64))
+
+
 class WordTable:
     """Replaces each word of a text by numbers that depend on the word alone.
 
-    ``numbers_of`` gets the words not met before and returns a list of numbers for
-    each. The table forgets its words when it holds more than ``most``.
+    ``numbers_of`` gets the words not met before and returns the numbers of all in one
+    array, and how many each has. The table forgets its words when it holds more than
+    ``most``.
     """
 
-    def __init__(self, numbers_of: Callable[[list[bytes]], list[list[int]]],
-                 dtype=np.int64, most: int = 1_000_000) -> None:
+    def __init__(self, numbers_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+                 dtype=np.int64, most: int = 200_000) -> None:
         self.numbers_of, self.dtype, self.most = numbers_of, dtype, most
         self._forget()
 
@@ -91,10 +98,9 @@ class WordTable:
         words, counts = flatten(texts)
         codes = looked_up(self.codes, words)
         if new := self.codes.take_new():
-            found = self.numbers_of(new)
-            self.lengths = np.append(self.lengths, np.array([len(x) for x in found], np.int64))
-            self.numbers = np.append(self.numbers,
-                                     np.array([i for x in found for i in x], self.dtype))
+            numbers, lengths = self.numbers_of(new)
+            self.lengths = np.append(self.lengths, lengths)
+            self.numbers = np.append(self.numbers, numbers.astype(self.dtype))
         n = self.lengths[codes]
         first = np.cumsum(self.lengths) - self.lengths
         numbers = self.numbers[np.repeat(first[codes] - starts_of(n), n) + np.arange(n.sum())]
