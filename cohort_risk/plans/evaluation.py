@@ -84,9 +84,8 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
     last passing threshold."""
     t = _thresholds(spark, folder).select("run_id", "last_passing")
     h = _holdout(spark, folder).select("score_id", "run_id", "prob_cal")
-    # One threshold row per run: a small side, broadcast.
     cls = rules.risk_class(F.col("prob_cal"), F.col("last_passing"))
-    return (h.join(F.broadcast(t), "run_id", "left")
+    return (h.join(t, "run_id", "left")
             .select("score_id", "run_id", cls.alias("risk_class"))
             .withColumn("risk_label", rules.risk_label(F.col("risk_class"))))
 
@@ -226,6 +225,19 @@ def calibrated_proba(spark: SparkSession, folder: str) -> DataFrame:
     knots = fit_isotonic(v, ["run_id", "fold"], "prob_raw", "label")
     folds = knots.select("run_id", "fold").distinct()
     h = s.where(F.col("split") == "holdout").select("score_id", "run_id", "prob_raw")
-    points = h.join(folds, "run_id", "inner")
+    points = h.join(folds, "run_id", "left")
     mapped = isotonic_map(points, knots, ["run_id", "fold"], "prob_raw", "calibrated")
     return mapped.groupBy("score_id", "run_id").agg(F.avg("calibrated").alias("calibrated"))
+
+
+def training_time_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cross-validation fold, wall time, fitted trees and the time of a full round budget."""
+    keys = ["run_id", "repeat_no", "fold"]
+    fits = read_table(spark, folder, "fold_fits").dropDuplicates(keys)
+    trees = (read_table(spark, folder, "boost_rounds").groupBy(*keys)
+             .agg((F.max("iteration") + 1).cast("int").alias("n_trees")))
+    wall = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1e6
+    return (fits.withColumn("wall_seconds", wall).join(trees, keys, "full")
+            .withColumn("seconds_per_tree", F.col("wall_seconds") / F.col("n_trees"))
+            .select(*keys, "n_train", "n_trees", "wall_seconds", "seconds_per_tree",
+                    (presets.MAX_ROUNDS * F.col("seconds_per_tree")).alias("full_budget_seconds")))

@@ -81,7 +81,7 @@ class MatrixSpec:
 
 def training_rows(records: DataFrame) -> DataFrame:
     """Distinct submissions with a valid label."""
-    return label_filter(distinct_submissions(records))
+    return distinct_submissions(label_filter(records))
 
 
 # Columns the jobs add to registry rows; never features.
@@ -164,15 +164,12 @@ def stage_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weight(spark: SparkSession, folder: str) -> DataFrame:
     """Per label: rows and weight (negatives weigh 1, positives n0 / n1)."""
-    rows = training_rows(_records(spark, folder))
-    counts = rows.groupBy(F.col(presets.LABEL).cast("int").alias("label")).agg(
-        F.count(F.lit(1)).alias("n"))
-    # At most one row per label, so a window over all of them is tiny.
-    every = Window.partitionBy()
-    n0 = F.sum(F.when(F.col("label") == 0, F.col("n"))).over(every)
-    n1 = F.sum(F.when(F.col("label") == 1, F.col("n"))).over(every)
-    return counts.select(
-        "label", "n", F.when(F.col("label") == 0, F.lit(1.0)).otherwise(n0 / n1).alias("weight"))
+    n0, n1 = (F.count(F.when(F.col(presets.LABEL) == label, 1)) for label in presets.VALID_LABELS)
+    counts = training_rows(_records(spark, folder)).agg(n0.alias("n0"), n1.alias("n1"))
+    positive = F.when(F.col("n1") > 0, F.col("n0") / F.col("n1"))
+    return counts.select(F.inline(F.array(
+        F.struct(F.lit(0).alias("label"), F.col("n0").alias("n"), F.lit(1.0).alias("weight")),
+        F.struct(F.lit(1).alias("label"), F.col("n1").alias("n"), positive.alias("weight")))))
 
 
 # --------------------------------------------------------- cluster stage

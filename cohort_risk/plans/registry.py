@@ -9,13 +9,14 @@ cohort keeps each key's latest submission.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_risk import presets
-from cohort_risk.functions.ranking import running_totals
 from cohort_risk.operators.prepare import label_filter as keep_valid_labels
 from cohort_risk.session import work_path
 from cohort_risk.sources.tables import read_table
@@ -69,12 +70,10 @@ def ingest_cohort(spark: SparkSession, records: DataFrame, out_dir: str) -> tupl
     """Write the cohort table (latest submission per participant, all source
     columns) and the quarantine of rows whose label is null or invalid.
 
-    Output goes to a new version folder under ``out_dir`` on every run, so a
-    rerun over the same input writes an identical table and never touches an
-    earlier one. Returns the (cohort, quarantine) paths.
+    Every run writes a new version under ``out_dir`` and then records it as the
+    current one, which is all that ``current_cohort`` reads: a rerun over the same
+    input leaves the table as it was. Returns the (cohort, quarantine) paths.
     """
-    import uuid
-
     version = uuid.uuid4().hex
     cohort_path = f"{out_dir}/cohort/v={version}"
     quarantine_path = f"{out_dir}/quarantine/v={version}"
@@ -84,15 +83,24 @@ def ingest_cohort(spark: SparkSession, records: DataFrame, out_dir: str) -> tupl
     bad = written.where(~F.coalesce(F.col(presets.LABEL).isin(*presets.VALID_LABELS),
                                     F.lit(False)))
     bad.write.mode("errorifexists").parquet(quarantine_path)
+    (spark.createDataFrame([(version, time.time())], "version STRING, written_at DOUBLE")
+     .coalesce(1).write.mode("append").parquet(f"{out_dir}/versions"))
     return cohort_path, quarantine_path
 
 
+def current_cohort(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cohort table as the last finished ingest left it."""
+    version = (spark.read.parquet(f"{out_dir}/versions")
+               .agg(F.max_by("version", F.struct("written_at", "version")).alias("v")).first()["v"])
+    return spark.read.parquet(f"{out_dir}/cohort/v={version}")
+
+
 def ingest_case_records(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate the registry, keep each participant's latest submission and
     write the cohort table and the invalid-label quarantine."""
     out_dir = work_path(spark, "ingest", _input_tag(folder))
-    cohort_path, _ = ingest_cohort(spark, _records(spark, folder), out_dir)
-    return spark.read.parquet(cohort_path).select(
+    ingest_cohort(spark, _records(spark, folder), out_dir)
+    return current_cohort(spark, out_dir).select(
         "participant_key", "record_id", "centro", "registered_at", "n_submissions",
         presets.LABEL)
 
@@ -179,25 +187,21 @@ def _as_text(c: str, dtype: T.DataType) -> Column:
 
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each participant's consecutive submissions (by registered_at, then
-    record_id), one row per column whose value changed.
-
-    Submissions are numbered within each participant with a skew-safe running
-    count, and each one is joined to its predecessor on (key, number - 1).
-    """
+    record_id), one row per column whose value changed. A participant has a handful
+    of submissions, so one pass over each key's rows in order is small."""
     df = _records(spark, folder)
-    subs = (distinct_submissions(df)
-            .withColumn("participant_key", participant_key(F.col("codigo_participante")))
-            .withColumn("__one", F.lit(1)))
-    numbered = running_totals(subs, ["participant_key"], ["registered_at", "record_id"],
-                              ["__one"], prefix="__seq")
     compared = [f for f in df.schema.fields if f.name not in ("record_id", "registered_at")]
-    nxt = numbered.select("participant_key", F.col("__seq__one").alias("__seq"),
-                          F.col("record_id").alias("next_record_id"),
-                          *[F.col(f"`{f.name}`").alias(f"n{i}") for i, f in enumerate(compared)])
-    prv = numbered.select("participant_key", (F.col("__seq__one") + 1).alias("__seq"),
-                          F.col("record_id").alias("prev_record_id"),
-                          *[F.col(f"`{f.name}`").alias(f"p{i}") for i, f in enumerate(compared)])
-    pairs = nxt.join(prv, ["participant_key", "__seq"], "inner")
+    order = Window.partitionBy("participant_key").orderBy("registered_at", "record_id")
+    values = F.struct("record_id", *[F.col(f"`{f.name}`").alias(f"v{i}")
+                                     for i, f in enumerate(compared)])
+    pairs = (distinct_submissions(df)
+             .withColumn("participant_key", participant_key(F.col("codigo_participante")))
+             .select("participant_key", values.alias("next"), F.lag(values).over(order).alias("prev"))
+             .where(F.col("prev").isNotNull())
+             .select("participant_key", F.col("prev.record_id").alias("prev_record_id"),
+                     F.col("next.record_id").alias("next_record_id"),
+                     *[F.col(f"{side}.v{i}").alias(f"{side[0]}{i}")
+                       for i in range(len(compared)) for side in ("prev", "next")]))
     changes = F.array(*[
         F.struct(F.lit(f.name).alias("column_name"),
                  F.col(f"p{i}").cast("string").alias("prev_value"),

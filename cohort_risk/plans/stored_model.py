@@ -14,20 +14,31 @@ from pyspark.sql import functions as F
 from cohort_risk import presets
 from cohort_risk.functions import rules
 from cohort_risk.operators.clustering import ClusterStage
-from cohort_risk.operators.features import feature_columns, split_dummy
+from cohort_risk.operators.features import feature_columns
 from cohort_risk.operators.trees import TreeEnsemble, sigmoid
 from cohort_risk.plans.registry import distinct_submissions, latest_submissions
-from cohort_risk.plans.uploads import LINE_KEYS, quarantine_reasons
+from cohort_risk.plans.uploads import LINE_KEYS, line_reason, quarantine_reasons
 from cohort_risk.sources.tables import read_table
 from cohort_risk.sources.uploads import parse_upload
 
 
-def load_stored_model(spark: SparkSession, folder: str) -> tuple[TreeEnsemble, ClusterStage]:
-    ensemble = TreeEnsemble.from_node_table(read_table(spark, folder, "tree_nodes"))
+def load_cluster_stage(spark: SparkSession, folder: str) -> ClusterStage:
     stage_table = read_table(spark, folder, "cluster_model")
     if stage_table.count() > 10_000:
         raise ValueError("cluster stage table is larger than a fitted stage can be")
-    return ensemble, ClusterStage.from_table(stage_table)
+    return ClusterStage.from_table(stage_table)
+
+
+def load_stored_model(spark: SparkSession, folder: str) -> tuple[TreeEnsemble, ClusterStage]:
+    ensemble = TreeEnsemble.from_node_table(read_table(spark, folder, "tree_nodes"))
+    return ensemble, load_cluster_stage(spark, folder)
+
+
+def model_features(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the features that the stored trees split on, by first appearance."""
+    first = (read_table(spark, folder, "tree_nodes").where(F.col("feature").isNotNull())
+             .groupBy("feature").agg(F.min(F.struct("tree", "node")).alias("first")))
+    return [r["feature"] for r in first.orderBy("first", "feature").collect()]
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +47,7 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest stored cluster centre of every registry row."""
-    _, stage = load_stored_model(spark, folder)
+    stage = load_cluster_stage(spark, folder)
     df = _records(spark, folder)
     feats = stage.feature_columns({c: F.col(f"`{c}`") for c in df.columns})
     return df.select("record_id", feats["cluster_group"].alias("cluster_group"))
@@ -44,7 +55,7 @@ def cluster_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def centroid_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Distance of every registry row to each stored cluster centre."""
-    _, stage = load_stored_model(spark, folder)
+    stage = load_cluster_stage(spark, folder)
     df = _records(spark, folder)
     feats = stage.feature_columns({c: F.col(f"`{c}`") for c in df.columns})
     return df.select("record_id", *[feats[f"dist_cluster_{i}"].alias(f"dist_cluster_{i}")
@@ -106,12 +117,12 @@ def score_with_fixed_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded lines projected onto the model's feature list, in long form."""
-    ensemble, _ = load_stored_model(spark, folder)
+    features = model_features(spark, folder)
     parsed = parsed_uploads(spark, folder)
-    cols = feature_columns(parsed, ensemble.features, cluster=None, absent_fill=0.0)
+    cols = feature_columns(parsed, features, cluster=None, absent_fill=0.0)
     return parsed.select(*LINE_KEYS, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"),
-                 cols[f].alias("value")) for i, f in enumerate(ensemble.features)]))
+                 cols[f].alias("value")) for i, f in enumerate(features)]))
         .alias("a")).select(*LINE_KEYS, "a.*")
 
 
@@ -209,4 +220,25 @@ def upload_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
         "n_high", "n_intermediate", "n_low", "mean_prob")
 
 
-__all__ = ["split_dummy"]
+REVIEW_YEARS = 2
+
+
+def review_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital and month, the reviews that uploaded patients need under the care plan.
+
+    Each distinct line is a patient, reviewed for two years from the month of the upload
+    at the interval of its risk band. Lines with a measure that is no number are left out.
+    """
+    ensemble, stage = load_stored_model(spark, folder)
+    raw = read_table(spark, folder, "score_uploads").distinct()
+    usable = raw.where(~F.coalesce(line_reason(raw) == "bad_number", F.lit(False)))
+    scored = score_lines(parse_upload(usable), ensemble, stage, keep=["centro", "uploaded_at"])
+    patients = (scored.groupBy("centro", F.trunc("uploaded_at", "month").alias("uploaded"),
+                               "risk_band").agg(F.count(F.lit(1)).alias("n")))
+    plans = rules.attach_care_plan(patients)
+    due = F.expr(f"sequence(review_months, {12 * REVIEW_YEARS}, review_months)")
+    reviews = plans.select("centro", "uploaded", "risk_band", "n", F.explode(due).alias("after"))
+    return (reviews.groupBy("centro", F.add_months("uploaded", F.col("after")).alias("month"))
+            .agg(*[F.coalesce(F.sum(F.when(F.col("risk_band") == band, F.col("n"))), F.lit(0))
+                   .alias(f"n_{band}") for band in ("high", "intermediate", "low")],
+                 F.sum("n").alias("n_reviews")))

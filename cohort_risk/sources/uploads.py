@@ -1,9 +1,10 @@
 """Uploaded scoring files: every cell arrives as text.
 
 Parsing follows the upload rules: a cell that is null, empty, or (ignoring case,
-after trimming blanks) one of the missing tokens is missing; a column whose every
-non-missing cell in the whole table reads as a decimal number becomes DOUBLE;
-other columns stay text, unchanged.
+after trimming blanks) one of the missing tokens is missing; measures, and columns
+whose every non-missing cell in the whole table reads as a decimal number, become
+DOUBLE; other columns stay text, unchanged. A measure cell that is no number becomes
+null and leaves the other lines as they are.
 """
 
 from __future__ import annotations
@@ -57,12 +58,15 @@ def parse_upload(df: DataFrame, keys: Sequence[str] = UPLOAD_KEYS,
     """Type the text cells of an upload.
 
     ``numeric`` fixes which columns are numbers (for streams, where inference
-    cannot see the whole table); by default it is inferred over the whole table.
+    cannot see the whole table); by default the measures are, and the other columns
+    are looked at over the whole table.
     Numeric columns become DOUBLE (missing or non-decimal cells null); other
     columns are kept as they are.
     """
     cols = text_columns(df, keys)
-    numeric = numeric_columns(df, cols) if numeric is None else list(numeric)
+    if numeric is None:
+        measures = [c for c in cols if c in presets.UPLOAD_MEASURES]
+        numeric = measures + numeric_columns(df, [c for c in cols if c not in measures])
     return df.select(*[
         to_number(F.col(c)).alias(c) if c in numeric else F.col(c)
         for c in df.columns])

@@ -6,11 +6,13 @@ replays after a restart (same epoch, same input offsets, same content) gets a
 new attempt folder; readers take exactly one committed attempt per epoch, so a
 replay is neither lost nor doubled. Nothing is ever overwritten or deleted.
 
-Two reading modes:
+Three reading modes:
 
 * ``read_appended``: the union of every epoch's rows (an append-only table);
+* ``read_latest``: the newest row of each key (each batch writes only the keys it
+  changed);
 * ``read_snapshot``: the rows of the latest committed epoch (a table rewritten
-  as a whole by each batch, such as a keyed upsert target).
+  as a whole by each batch).
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +45,13 @@ class EpochSink:
 
     def commits(self, spark: SparkSession) -> list[tuple[int, str]]:
         """One (epoch, attempt) per committed epoch: the first attempt committed.
-        The commit log has one small row per micro-batch."""
+        The commit log has one small row per micro-batch. Only a missing log counts
+        as empty; any other error is raised."""
         try:
             log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         w = Window.partitionBy("epoch").orderBy("committed_at", "attempt")
         first = log.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
@@ -61,6 +67,18 @@ class EpochSink:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
 
+    def read_latest(self, spark: SparkSession, schema, keys: list[str]) -> DataFrame:
+        """The row of the newest epoch for each key."""
+        paths = [self.data_path(e, a) for e, a in self.commits(spark)]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        rows = (spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
+                .withColumn("__epoch", F.col("epoch").cast("long")))
+        names = [f.name for f in rows.schema.fields if f.name not in ("epoch", "attempt", "__epoch")]
+        return (rows.groupBy(*keys)
+                .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in names if c not in keys]),
+                              "__epoch").alias("row")).select(*keys, "row.*"))
+
     def read_snapshot(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
         last = self.latest_epoch(spark, before)
         if last is None:

@@ -4,8 +4,8 @@ The stream is deduplicated on ``record_id`` and aggregated per participant key
 in Spark's state store (the latest submission by registered_at then record_id,
 and the count of distinct submissions); both operators checkpoint their state,
 so a restart resumes where the last committed batch ended. Each batch's
-updated keys are merged into the cohort table by key: the previous committed
-snapshot minus the updated keys, plus the updated rows.
+updated keys are appended to the cohort table, whose readers take the newest row
+of each key, so a batch writes only what it changed.
 """
 
 from __future__ import annotations
@@ -37,14 +37,7 @@ def start_case_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
     sink = EpochSink(table_dir)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        updates = batch.select("participant_key", "s.*", "n_submissions").persist()
-        try:
-            prev = sink.read_snapshot(batch.sparkSession, updates.schema, before=epoch)
-            merged = (prev.join(updates.select("participant_key"), "participant_key", "left_anti")
-                      .unionByName(updates))
-            sink.write(merged, epoch)
-        finally:
-            updates.unpersist()
+        sink.write(batch.select("participant_key", "s.*", "n_submissions"), epoch)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -55,10 +48,11 @@ def start_case_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
 def cohort_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current cohort table written by the upsert stream."""
     sink = EpochSink(table_dir)
-    last = sink.latest_epoch(spark)
-    if last is None:
+    done = sink.latest_epoch(spark)
+    if done is None:
         raise ValueError(f"no committed cohort table under {table_dir}")
-    return spark.read.parquet(sink.data_path(*last))
+    schema = spark.read.parquet(sink.data_path(*done)).schema
+    return sink.read_latest(spark, schema, ["participant_key"])
 
 
 def stream_case_upserts(spark: SparkSession, folder: str) -> DataFrame:
