@@ -77,19 +77,33 @@ class WordTable:
     """Replaces each word of a text by numbers that depend on the word alone.
 
     ``numbers_of`` gets the words not met before and returns the numbers of all in one
-    array, and how many each has. The table forgets its words when it holds more than
-    ``most``.
+    array, and how many each has. When the table holds more than ``most`` words, it
+    forgets those met least.
     """
 
     def __init__(self, numbers_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
-                 dtype=np.int64, most: int = 200_000) -> None:
+                 dtype=np.int64, most: int = 300_000) -> None:
         self.numbers_of, self.dtype, self.most = numbers_of, dtype, most
-        self._forget()
+        self.codes = Codes()
+        self.numbers = np.zeros(0, dtype)
+        self.lengths = np.zeros(0, np.int64)
+        self.met = np.zeros(0, np.int64)
+
+    def _gathered(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of these words in one array, and how many each has."""
+        n = self.lengths[codes]
+        first = np.cumsum(self.lengths) - self.lengths
+        return self.numbers[np.repeat(first[codes] - starts_of(n), n) + np.arange(n.sum())], n
 
     def _forget(self) -> None:
+        least = max(2, int(np.partition(self.met, -self.most // 2)[-self.most // 2]) + 1)
+        kept = np.nonzero(self.met >= least)[0]
+        words = list(self.codes)
+        self.numbers, self.lengths = self._gathered(kept)
+        self.met = self.met[kept]
         self.codes = Codes()
-        self.numbers = np.zeros(0, self.dtype)
-        self.lengths = np.zeros(0, np.int64)
+        looked_up(self.codes, [words[i] for i in kept])
+        self.codes.take_new()
 
     def expand(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts in one array, and how many each text has."""
@@ -101,9 +115,9 @@ class WordTable:
             numbers, lengths = self.numbers_of(new)
             self.lengths = np.append(self.lengths, lengths)
             self.numbers = np.append(self.numbers, numbers.astype(self.dtype))
-        n = self.lengths[codes]
-        first = np.cumsum(self.lengths) - self.lengths
-        numbers = self.numbers[np.repeat(first[codes] - starts_of(n), n) + np.arange(n.sum())]
+        self.met = np.append(self.met, np.zeros(len(self.codes) - len(self.met), np.int64))
+        self.met += np.bincount(codes, minlength=len(self.codes))
+        numbers, n = self._gathered(codes)
         ends = np.concatenate(([0], np.cumsum(n)))
         return numbers, np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
 
