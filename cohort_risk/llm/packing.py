@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -32,6 +33,8 @@ END_ID = 1
 OPEN_WINDOWS = 32
 MAX_GAP = 16
 TASKS_PER_MERGE = 64
+#: Words whose ids a worker process remembers, at about 150 bytes each.
+TOKENIZED_WORDS = 700_000
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
@@ -48,13 +51,15 @@ def tokenizer_for(definition: str) -> WordTable:
     """
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _TOKENIZERS:
+        # Spark runs a task on every core, so threads of the tokenizer's own only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
         _TOKENIZERS[key] = WordTable(lambda words: end_to_end([
             e.ids for e in tokenizer.encode_batch_fast(
                 [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]),
-            np.uint32)
+            np.uint32, most=TOKENIZED_WORDS)
     return _TOKENIZERS[key]
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,12 +57,14 @@ def _units(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return end_to_end(out)
 
 
-_TABLE = WordTable(_units)
+def unit_table() -> WordTable:
+    """Replaces what stands between white space by the hashes of its words."""
+    return WordTable(_units)
 
 
-def ngrams(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
+def ngrams(texts: list[bytes], bits: int, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
     """Places of all single words and neighbouring pairs of each text, and how many it has."""
-    units, counts = _TABLE.expand(texts)
+    units, counts = table.expand(texts)
     pairs = np.zeros_like(units)
     pairs[:-1] = (units[:-1] * 0x9E3779B1 + units[1:] * 0x85EBCA77) >> 7
     pairs[:-1][units[:-1] == units[1:]] = _REPEATED
@@ -110,9 +112,9 @@ def fit(examples: DataFrame, s: Settings = Settings(), shards: int = SHARDS) ->
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "text"])
-        leader, own = Leader(s), []
+        leader, own, table = Leader(s), [], unit_table()
         for part in slices(texts := rows["text"].tolist()):
-            places, counts = ngrams(texts[part], s.bits)
+            places, counts = ngrams(texts[part], s.bits, table)
             own += [_example(p, s) for p in np.split(places, np.cumsum(counts)[:-1])]
         for _ in range(s.epochs):
             for (at, x), y in zip(own, rows["label"]):
@@ -140,13 +142,15 @@ def scorer(spark: SparkSession, weights: np.ndarray,
     model = spark.sparkContext.broadcast(weights.astype(np.float32))
 
     @F.pandas_udf("double")
-    def chance(texts: pd.Series) -> pd.Series:
-        texts, means = texts.tolist(), [np.zeros(0)]
-        for part in slices(texts):
-            places, counts = ngrams(texts[part], s.bits)
-            means.append(sums_by_run(model.value[places], counts) / np.maximum(counts, 1))
-        margin = np.concatenate(means) * s.scale + model.value[-1]
-        return pd.Series(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
+    def chance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = unit_table()
+        for batch in batches:
+            texts, means = batch.tolist(), [np.zeros(0)]
+            for part in slices(texts):
+                places, counts = ngrams(texts[part], s.bits, table)
+                means.append(sums_by_run(model.value[places], counts) / np.maximum(counts, 1))
+            margin = np.concatenate(means) * s.scale + model.value[-1]
+            yield pd.Series(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
 
     return chance
 

@@ -44,7 +44,7 @@ def test_without_examples_every_score_is_even(spark, odd_docs):
 def test_scores_are_the_dot_product_of_ngram_shares():
     s = quality.Settings(bits=10)
     texts = [b"one two two THREE", b"", b"x"]
-    places, counts = quality.ngrams(texts, s.bits)
+    places, counts = quality.ngrams(texts, s.bits, quality.unit_table())
     assert counts.tolist() == [2 * 5 - 1, 0, 1]
     at, x = quality._example(places[:9], s)
     assert x[:-1].sum() == pytest.approx(s.scale) and at[-1] == 1 << s.bits
