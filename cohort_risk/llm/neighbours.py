@@ -33,6 +33,8 @@ TARGET_RECALL = 0.97
 #: Rows of one leaf that are compared in one task, on either side.
 BLOCK = 16_384
 ROUNDS = 10
+#: Queries whose visits a task lists at once, each with a copy of its vector for every leaf.
+QUERIES_AT_ONCE = 32
 
 
 @dataclass
@@ -182,21 +184,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            at, leaf, part = [], [], []
-            for i, point in enumerate(filled(batch["embedding"])):
-                seen = opened = 0
-                for own in visits(tree.value, point):
-                    if opened >= needed and seen > k:
-                        break
-                    opened, seen = opened + 1, seen + held[own]
-                    at += [i] * parts[own]
-                    leaf += [own] * parts[own]
-                    part += range(parts[own])
-            found = batch.iloc[at]
-            yield pd.DataFrame({"query_id": found["vec_id"], "asked": found["embedding"],
-                                "leaf": leaf, "part": part})
+            for start in range(0, len(batch), QUERIES_AT_ONCE):
+                own_queries = batch.iloc[start:start + QUERIES_AT_ONCE]
+                at, leaf, part = [], [], []
+                for i, point in enumerate(filled(own_queries["embedding"])):
+                    seen = opened = 0
+                    for own in visits(tree.value, point):
+                        if opened >= needed and seen > k:
+                            break
+                        opened, seen = opened + 1, seen + held[own]
+                        at += [i] * parts[own]
+                        leaf += [own] * parts[own]
+                        part += range(parts[own])
+                found = own_queries.iloc[at]
+                yield pd.DataFrame({"query_id": found["vec_id"], "asked": found["embedding"],
+                                    "leaf": leaf, "part": part})
 
     def compare(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(own):
