@@ -181,6 +181,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
             .toPandas())
     needed = _calibrated(index, some, filled, root, len(leaves), k, target_recall)
     parts = np.maximum(1, -(-held // BLOCK))
+    # Any leaf may be visited by every query, so queries come in blocks as well.
+    query_blocks = max(1, -(-asked.count() // BLOCK))
 
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -208,9 +210,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     sizes = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("leaf") + 1)
     blocks = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), sizes).cast("int"))
-    sought = asked.mapInPandas(seek, "query_id long, asked array<double>, leaf int, part int")
-    found = (sought.groupBy("leaf", "part").cogroup(blocks.groupBy("leaf", "part"))
-             .applyInPandas(compare, schema))
+    blocks = blocks.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    sought = (asked.mapInPandas(seek, "query_id long, asked array<double>, leaf int, part int")
+              .withColumn("queries", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")))
+    keys = ["leaf", "part", "queries"]
+    found = (sought.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInPandas(compare, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
