@@ -5,7 +5,8 @@ under the leaf that its descent reaches. A query visits leaves best-bin-first: a
 priority queue holds the nodes met so far, and the one whose centre is nearest is
 opened next. How many leaves a query visits is calibrated: for some queries the
 true neighbours are found by brute force, and visits widen until the leaves hold
-enough of them.
+enough of them. Small neighbouring leaves share a shelf, which is searched in one task
+and gives back only its best rows for each query.
 
 Largest inner product becomes smallest distance by one more coordinate, which
 fills every vector up to the length of the longest one.
@@ -14,6 +15,7 @@ fills every vector up to the length of the longest one.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,11 +32,14 @@ LEAF_ROWS = 400
 MOST_LEAVES = 1024
 CALIBRATION_QUERIES = 100
 TARGET_RECALL = 0.97
-#: Rows of one leaf that are compared in one task, on either side.
-BLOCK = 16_384
+#: Vectors on a shelf, and queries compared with them in one task.
+SHELF_ROWS = 8192
+SHELF_QUERIES = 2048
 ROUNDS = 10
 #: Queries whose visits a task lists at once, each with a copy of its vector for every leaf.
 QUERIES_AT_ONCE = 32
+#: Queries that one task leads through the tree.
+QUERIES_A_TASK = 512
 
 
 @dataclass
@@ -42,6 +47,8 @@ class Node:
     centre: np.ndarray
     leaf: int = -1
     children: list[Node] = field(default_factory=list)
+    #: The children's centres, one row each.
+    centres: np.ndarray | None = None
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -62,6 +69,7 @@ def grow(points: np.ndarray, leaf_points: int, rng: np.random.Generator,
         parts = [points[own == i] for i in range(len(centres)) if (own == i).any()]
         if len(parts) > 1:
             node.children = [grow(p, leaf_points, rng, leaves) for p in parts]
+            node.centres = np.array([c.centre for c in node.children])
             return node
     node.leaf = len(leaves)
     leaves.append(node)
@@ -72,7 +80,7 @@ def filed(node: Node, points: np.ndarray) -> np.ndarray:
     """The leaf that each point descends to."""
     if node.leaf >= 0:
         return np.full(len(points), node.leaf)
-    own = nearest_centre(points, np.array([c.centre for c in node.children]))
+    own = nearest_centre(points, node.centres)
     out = np.zeros(len(points), np.int64)
     for i, child in enumerate(node.children):
         if (at := own == i).any():
@@ -87,10 +95,27 @@ def visits(root: Node, point: np.ndarray) -> Iterator[int]:
         _, _, node = heapq.heappop(queue)
         if node.leaf >= 0:
             yield node.leaf
-        for child in node.children:
+            continue
+        gaps = ((node.centres - point) ** 2).sum(axis=1).tolist()
+        for gap, child in zip(gaps, node.children):
             met += 1
-            gap = child.centre - point
-            heapq.heappush(queue, (float(gap @ gap), met, child))
+            heapq.heappush(queue, (gap, met, child))
+
+
+def shelved(held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shelf of each leaf and how many it fills, for leaves of so many rows.
+
+    Leaves share a shelf while they fit; one that is larger gets shelves of its own.
+    """
+    first, count = np.zeros(len(held), np.int64), np.maximum(1, -(-held // SHELF_ROWS))
+    shelf = used = 0
+    for leaf, rows in enumerate(held):
+        if used and used + rows > SHELF_ROWS:
+            shelf, used = shelf + 1, 0
+        first[leaf], used = shelf, used + rows
+        if count[leaf] > 1:
+            shelf, used = shelf + count[leaf], 0
+    return first, count
 
 
 def usable(vector: str) -> Column:
@@ -100,22 +125,19 @@ def usable(vector: str) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def top(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
-        k: int) -> pd.DataFrame:
-    """The ``k`` best rows for each query but itself, by inner product, ties by smaller id."""
-    out = []
-    for part in range(0, len(queries), 256):
-        scores = queries[part:part + 256] @ rows.T
-        own = ids[part:part + 256]
-        scores[own[:, None] == row_ids[None, :]] = -np.inf
-        least = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else \
-            np.full(len(own), -np.inf)
-        query, at = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        found = pd.DataFrame({"query_id": own[query], "vec_id": row_ids[at],
-                              "score": scores[query, at]})
-        out.append(found.sort_values(["query_id", "score", "vec_id"],
-                                     ascending=[True, False, True]).groupby("query_id").head(k))
-    return pd.concat(out)
+def top(scores: np.ndarray, ids: np.ndarray, row_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best rows for each query but itself, ties by smaller id.
+
+    ``scores`` has a line for each query; rows that it does not see score minus infinity.
+    """
+    scores[ids[:, None] == row_ids[None, :]] = -np.inf
+    least = np.partition(scores, -k, axis=1)[:, -k] if k < scores.shape[1] else \
+        np.full(len(ids), -np.inf)
+    query, at = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    found = pd.DataFrame({"query_id": ids[query], "vec_id": row_ids[at],
+                          "score": scores[query, at]})
+    return (found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            .groupby("query_id").head(k))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
@@ -180,41 +202,61 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
     some = (asked.orderBy(F.xxhash64("vec_id", F.lit(seed + 1))).limit(CALIBRATION_QUERIES)
             .toPandas())
     needed = _calibrated(index, some, filled, root, len(leaves), k, target_recall)
-    parts = np.maximum(1, -(-held // BLOCK))
-    # Any leaf may be visited by every query, so queries come in blocks as well.
-    query_blocks = max(1, -(-asked.count() // BLOCK))
+    first, count = shelved(held)
+    n_asked = asked.count()
+    # Any shelf may be visited by every query, so queries come in blocks as well.
+    query_blocks = max(1, -(-n_asked // SHELF_QUERIES))
 
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), QUERIES_AT_ONCE):
                 own_queries = batch.iloc[start:start + QUERIES_AT_ONCE]
-                at, leaf, part = [], [], []
+                at, shelves, leaves = [], [], []
                 for i, point in enumerate(filled(own_queries["embedding"])):
                     seen = opened = 0
-                    for own in visits(tree.value, point):
+                    wanted = defaultdict(list)
+                    for leaf in visits(tree.value, point):
                         if opened >= needed and seen > k:
                             break
-                        opened, seen = opened + 1, seen + held[own]
-                        at += [i] * parts[own]
-                        leaf += [own] * parts[own]
-                        part += range(parts[own])
+                        opened, seen = opened + 1, seen + held[leaf]
+                        for shelf in range(first[leaf], first[leaf] + count[leaf]):
+                            wanted[shelf].append(leaf)
+                    at += [i] * len(wanted)
+                    shelves += wanted.keys()
+                    leaves += wanted.values()
                 found = own_queries.iloc[at]
                 yield pd.DataFrame({"query_id": found["vec_id"], "asked": found["embedding"],
-                                    "leaf": leaf, "part": part})
+                                    "shelf": shelves, "leaves": leaves})
 
     def compare(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(own):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return top(np.stack(asked["asked"].to_numpy()), asked["query_id"].to_numpy(),
-                   np.stack(own["embedding"].to_numpy()), own["vec_id"].to_numpy(), k)
-
-    sizes = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), F.col("leaf") + 1)
-    blocks = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), sizes).cast("int"))
-    blocks = blocks.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    sought = (asked.mapInPandas(seek, "query_id long, asked array<double>, leaf int, part int")
-              .withColumn("queries", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")))
-    keys = ["leaf", "part", "queries"]
-    found = (sought.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInPandas(compare, schema))
+        own = own.sort_values("leaf")
+        rows, row_ids = np.stack(own["embedding"].to_numpy()), own["vec_id"].to_numpy()
+        held_here, starts = np.unique(own["leaf"].to_numpy(), return_index=True)
+        ends = [*starts[1:], len(own)]
+        found = []
+        for part in range(0, len(asked), 256):
+            some = asked.iloc[part:part + 256]
+            queries = np.stack(some["asked"].to_numpy())
+            opened = np.array([np.isin(held_here, leaves) for leaves in some["leaves"]])
+            scores = np.full((len(some), len(own)), -np.inf)
+            for visited, start, end in zip(opened.T, starts, ends):
+                scores[visited, start:end] = queries[visited] @ rows[start:end].T
+            found.append(top(scores, some["query_id"].to_numpy(), row_ids, k))
+        return pd.concat(found)
+
+    def of_leaf(numbers: np.ndarray) -> Column:
+        return F.element_at(F.array(*[F.lit(int(n)) for n in numbers]), F.col("leaf") + 1)
+
+    part = F.pmod(F.xxhash64("vec_id"), of_leaf(count)).cast("int")
+    shelves = (index.withColumn("shelf", of_leaf(first) + part)
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
+    sought = (asked.repartition(max(1, n_asked // QUERIES_A_TASK), "vec_id")
+              .mapInPandas(seek, "query_id long, asked array<double>, shelf int, leaves array<int>")
+              .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int")))
+    found = (sought.groupBy("shelf", "block").cogroup(shelves.groupBy("shelf", "block"))
+             .applyInPandas(compare, schema))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -230,7 +272,7 @@ def _calibrated(index: DataFrame, some: pd.DataFrame, filled, root: Node, n_leav
     def exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = top(asked, ids, np.stack(batch["embedding"].to_numpy()),
+                found = top(asked @ np.stack(batch["embedding"].to_numpy()).T, ids,
                             batch["vec_id"].to_numpy(), k)
                 yield found.merge(batch[["vec_id", "leaf"]], on="vec_id")
 

@@ -44,7 +44,10 @@ def test_recall_on_tables(spark, data_root, monkeypatch, size, branches):
                                                np.array(vectors[r.vec_id], float)), abs=1e-12)
 
 
-def test_odd_vectors(spark):
+@pytest.mark.parametrize("shelf_rows, shelf_queries", [(8192, 2048), (16, 32)])
+def test_odd_vectors(spark, monkeypatch, shelf_rows, shelf_queries):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", shelf_rows)
+    monkeypatch.setattr(neighbours, "SHELF_QUERIES", shelf_queries)
     rng = np.random.default_rng(1)
     good = {i: (rng.normal(size=3) * 10.0 ** rng.integers(-2, 3)).tolist() for i in range(60)}
     good |= {i: [1.0, 2.0, 3.0] for i in range(60, 90)}  # equal vectors tie by vec_id
@@ -72,3 +75,10 @@ def test_tree_files_points_where_a_full_visit_finds_them():
     own = neighbours.filed(root, points)
     first = [next(neighbours.visits(root, p)) for p in points]
     assert np.mean(own == np.array(first)) > 0.9
+
+
+def test_leaves_share_shelves_while_they_fit(monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", 10)
+    first, count = neighbours.shelved(np.array([4, 6, 1, 25, 0, 9, 3]))
+    assert first.tolist() == [0, 0, 1, 2, 5, 5, 6]
+    assert count.tolist() == [1, 1, 1, 3, 1, 1, 1]
