@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cohort_risk import presets
 from cohort_risk.functions import metrics, rules
 from cohort_risk.functions.joins import join_keys
+from cohort_risk.operators.calibration import curve_value, isotonic_curves
 from cohort_risk.operators.calibration import isotonic_fit as fit_isotonic
-from cohort_risk.operators.calibration import isotonic_map
 from cohort_risk.sources.tables import read_table
 
 
@@ -218,16 +218,49 @@ def isotonic_fit(spark: SparkSession, folder: str) -> DataFrame:
     return fit_isotonic(v, ["run_id"], "prob_raw", "label")
 
 
+def _fold_calibrated(scores: DataFrame) -> DataFrame:
+    """Scores with ``calibrated``, the mean of the isotonic maps that the run's validation
+    folds of the first repeat give; null where a run has none."""
+    v = scores.where((F.col("split") == "validation") & (F.col("repeat_no") == 0))
+    curves = (isotonic_curves(v, ["run_id", "fold"], "prob_raw", "label").groupBy("run_id")
+              .agg(F.sort_array(F.collect_list(F.struct("fold", "curve"))).alias("curves")))
+    total = F.aggregate("curves", F.lit(0.0),
+                        lambda s, c: s + curve_value(F.col("prob_raw"), c["curve"]))
+    return (scores.join(curves, "run_id", "left")
+            .withColumn("calibrated", total / F.size("curves")).drop("curves"))
+
+
 def calibrated_proba(spark: SparkSession, folder: str) -> DataFrame:
     """Per holdout prediction, the mean of the five fold calibrators of its run."""
-    s = _scores(spark, folder)
-    v = s.where((F.col("split") == "validation") & (F.col("repeat_no") == 0))
-    knots = fit_isotonic(v, ["run_id", "fold"], "prob_raw", "label")
-    folds = knots.select("run_id", "fold").distinct()
-    h = s.where(F.col("split") == "holdout").select("score_id", "run_id", "prob_raw")
-    points = h.join(folds, "run_id", "left")
-    mapped = isotonic_map(points, knots, ["run_id", "fold"], "prob_raw", "calibrated")
-    return mapped.groupBy("score_id", "run_id").agg(F.avg("calibrated").alias("calibrated"))
+    return (_fold_calibrated(_scores(spark, folder)).where(F.col("split") == "holdout")
+            .select("score_id", "run_id", "calibrated"))
+
+
+def threshold_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and validation fold, the decision threshold that the fold alone would give,
+    next to that of the holdout and the chosen one."""
+    folds = ["run_id", "repeat_no", "fold"]
+    scores = _fold_calibrated(_scores(spark, folder)).select(
+        "split", *folds, "label", F.round("calibrated", 6).alias("calibrated"))
+    validation = scores.where((F.col("split") == "validation") & F.col("repeat_no").isNotNull()
+                              & F.col("fold").isNotNull())
+    holdout = scores.where(F.col("split") == "holdout")
+
+    def threshold(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        sweep = metrics.sensitivity_sweep(rows, by, "label", "calibrated")
+        return metrics.select_threshold(sweep, by).select(*by, F.col("last_passing").alias(name))
+
+    sizes = validation.groupBy(*folds).agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("n_pos"),
+        F.max(F.col("calibrated").isNotNull()).alias("has_map"))
+    chosen = _thresholds(spark, folder).select("run_id", F.col("last_passing")
+                                               .alias("chosen_threshold"))
+    known = lambda name: F.when(F.col("has_map"), F.col(name)).alias(name)
+    return (sizes.join(threshold(validation, folds, "fold_threshold"), folds, "left")
+            .join(threshold(holdout, ["run_id"], "holdout_threshold"), "run_id", "left")
+            .join(chosen, "run_id", "left")
+            .select(*folds, "n_pos", known("fold_threshold"), known("holdout_threshold"),
+                    "chosen_threshold"))
 
 
 def training_time_budget(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,33 @@ FROM all_rows a LEFT JOIN distinct_rows d USING (centro) LEFT JOIN flags f USING
 LABEL_FILTER_SQL = """
 SELECT record_id, recidiva FROM case_records WHERE recidiva IN (0, 1)
 """
+
+VERSIONED_CASE_HISTORY_SQL = """
+WITH valid AS (
+  SELECT registry_id, as_of, max(delivered_at) AS delivered_at,
+         row_number() OVER w AS pos, lead(as_of) OVER w AS next_as_of
+  FROM registry_exports GROUP BY registry_id, as_of
+  WINDOW w AS (PARTITION BY registry_id ORDER BY as_of)
+), states AS (
+  SELECT DISTINCT registry_id, record_id, pos, as_of, edad, tamano_tumoral, grado, recidiva
+  FROM registry_exports JOIN valid USING (registry_id, as_of, delivered_at)
+), marked AS (
+  SELECT *, lag(pos) OVER w IS DISTINCT FROM pos - 1
+         OR lag(edad) OVER w IS DISTINCT FROM edad
+         OR lag(tamano_tumoral) OVER w IS DISTINCT FROM tamano_tumoral
+         OR lag(grado) OVER w IS DISTINCT FROM grado
+         OR lag(recidiva) OVER w IS DISTINCT FROM recidiva AS starts
+  FROM states WINDOW w AS (PARTITION BY registry_id, record_id ORDER BY pos)
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY registry_id, record_id ORDER BY pos) AS version
+  FROM marked
+), ended AS (
+  SELECT registry_id, record_id, version, min(as_of) AS valid_from, max(pos) AS pos,
+         any_value(edad) AS edad, any_value(tamano_tumoral) AS tamano_tumoral,
+         any_value(grado) AS grado, any_value(recidiva) AS recidiva
+  FROM numbered GROUP BY registry_id, record_id, version
+)
+SELECT registry_id, record_id, valid_from, next_as_of AS valid_to, edad, tamano_tumoral, grado,
+       recidiva
+FROM ended JOIN valid USING (registry_id, pos)
+"""
