@@ -1,106 +1,154 @@
 """Toxicity by the nearest labelled examples.
 
-Documents are compared by the exact cosine of their TF-IDF vectors over the terms
-that tell the two labels apart in a bounded labelled sample: words, and the first
-letters of words, which catch inflected forms. The examples lie in an inverted index
-whose postings are grouped in blocks with the largest weight of each term in each
-block. That bounds every similarity in a block, so a search takes the blocks in order
-of their bounds and stops, still exact, when no further block can reach the nearest
-found. The neighbours vote with their similarity as weight, and votes become
-chances by how often examples with such votes, their own left out, are toxic.
+Documents are compared by the exact cosine of their TF-IDF vectors over all words that
+the examples hold. Each word also weighs by how differently the two labels use it, so
+that few telling words count for more than the subject of a text; none is left out.
+A search adds up the words that many examples share as a matrix product and the others
+from an inverted list, and computes the similarities of all that can be among the nearest
+again in double precision. The neighbours vote with their similarity as weight, and
+votes become chances by how often examples with such votes, their own left out, are
+toxic.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_risk.llm.words import WordTable, end_to_end, slices, starts_of, utf8
-from cohort_risk.session import checkpoint_root, ensure_importable
+from cohort_risk.llm.words import WordTable, slices, starts_of, sums_by_run, utf8
+from cohort_risk.session import ensure_importable
 
 MOST_EXAMPLES = 20_000
 NEIGHBOURS = 15
-BLOCK = 64
-STEM_LETTERS = (4, 5, 6)
-#: A term counts if at least so many toxic examples have it,
-LEAST_EXAMPLES = 5
-#: if at least this share of the examples that have it is toxic, and if its log-odds ratio
-#: between the labels is at least so many standard errors.
-LEAST_SHARE, LEAST_ERRORS = 0.8, 4.0
+#: Texts that are searched for together.
+BATCH = 64
+#: Terms in more than this share of the examples are compared as a matrix product.
+COMMON_SHARE = 0.08
+#: More than single precision can be wrong in a similarity.
+ROUNDING = 1e-5
 CALIBRATION_BINS = 20
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 EVIDENCE = "array<struct<doc_id: long, similarity: double, label: int>>"
 
 
-def terms_of(word: bytes, heads: set[str] | None = None) -> list[str]:
-    """The words in a run of signs, in lower case, and their stems, marked by a hyphen.
+def terms_of(word: bytes) -> list[str]:
+    """The words in a run of signs, in lower case."""
+    return _LETTERS.findall(word.decode("utf-8", "replace").lower())
 
-    With ``heads``, only words that start with one of these are looked at.
-    """
-    found = []
-    for own in _LETTERS.findall(word.decode("utf-8", "replace").lower()):
-        if heads is None or own[:STEM_LETTERS[0]] in heads:
-            found.append(own)
-            found += [own[:n] + "-" for n in STEM_LETTERS if len(own) > n]
-    return found
 
+def term_table(known: np.ndarray | None = None) -> WordTable:
+    """Replaces words by the hashes of the terms in them, or by their places in ``known``."""
+
+    def numbers_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        terms = [terms_of(w) for w in words]
+        counts = np.array([len(own) for own in terms], np.int64)
+        hashes = np.array([xxhash.xxh3_64_intdigest(t) for own in terms for t in own],
+                          np.uint64).view(np.int64)
+        if known is None:
+            return hashes, counts
+        places = np.searchsorted(known, hashes)
+        found = np.append(known, 0)[places] == hashes
+        found &= places < len(known)
+        return places[found], sums_by_run(found, counts).astype(np.int64)
+
+    return WordTable(numbers_of)
 
-def term_table(places: dict[str, int]) -> WordTable:
-    """Replaces words by the places of the terms in them."""
-    heads = {t.rstrip("-")[:STEM_LETTERS[0]] for t in places}
-    return WordTable(lambda words: end_to_end(
-        [[places[t] for t in terms_of(w, heads) if t in places] for w in words]))
+
+def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """These runs of the values, one after the other."""
+    return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts.tolist(), ends.tolist()))])
 
 
 @dataclass
 class Index:
-    """Unit vectors of the examples by term, in blocks; ``base`` is the chance without any term."""
+    """Unit vectors of the examples, by example and by term; ``base`` is the chance without terms."""
 
-    places: dict[str, int]
-    idf: np.ndarray
+    terms: np.ndarray    # hashes, sorted
+    weights: np.ndarray  # of each term
     doc_ids: np.ndarray
     labels: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
-    first: np.ndarray   # (term, block): where its postings begin
-    most: np.ndarray    # (term, block): largest weight
     base: float
     bins: np.ndarray
+    first: np.ndarray    # where the terms of each example begin in the next two
+    at: np.ndarray
+    counts: np.ndarray
+
+    def __post_init__(self) -> None:
+        n, lengths = len(self.labels), np.diff(self.first)
+        self.values = (1 + np.log(self.counts, dtype=float)) * self.weights[self.at]
+        norms = np.sqrt(sums_by_run(self.values ** 2, lengths))
+        self.values /= np.repeat(np.maximum(norms, 1e-300), lengths)
+        docs = np.repeat(np.arange(n, dtype=np.int32), lengths)
+        having = np.bincount(self.at, minlength=len(self.terms))
+        is_common = having > COMMON_SHARE * n
+        #: Row of each term in ``common``, or -1; ``common`` is (common term, example).
+        self.row = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        self.common = np.zeros((int(is_common.sum()), n), np.float32)
+        dense = is_common[self.at]
+        self.common[self.row[self.at[dense]], docs[dense]] = self.values[dense]
+        order = np.nonzero(~dense)[0]
+        order = order[np.argsort(self.at[order], kind="stable")]
+        #: Where the examples of each other term begin in ``docs`` and ``posted``.
+        self.begin = np.concatenate(([0], np.cumsum(np.where(is_common, 0, having))))
+        self.docs, self.posted = docs[order], self.values[order].astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        """Without what follows from the fields, which is several times as large."""
+        return {f.name: getattr(self, f.name) for f in fields(self)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.__post_init__()
 
     def vector(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct terms of a text and their TF-IDF weights, as a unit vector."""
+        """Distinct terms of a text and their weights, as a unit vector."""
         at, counts = np.unique(terms, return_counts=True)
-        weights = (1 + np.log(counts)) * self.idf[at]
+        weights = (1 + np.log(counts)) * self.weights[at]
         return at, weights / max(np.sqrt(weights @ weights), 1e-300)
 
-    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS,
-                skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples with a common term; ties by place."""
-        bounds = weights @ self.most[at]
-        found, scores, worst = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < worst - 1e-12:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(at, weights):
-                own = slice(self.first[term, block], self.first[term, block + 1])
-                docs, values = self.postings[term]
-                sums[docs[own] - block * BLOCK] += weight * values[own]
-            near = np.nonzero(sums > 0)[0]
-            near = near[near + block * BLOCK != skip]
-            found = np.append(found, near + block * BLOCK)
-            scores = np.append(scores, sums[near])
-            order = np.lexsort((found, -scores))[:k]
-            found, scores = found[order], scores[order]
-            worst = scores[-1] if len(scores) == k else 0.0
-        return found, scores
+    def nearest(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS,
+                skip: Sequence[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of each vector's ``k`` nearest examples with a common term.
+
+        Ties go by place. ``skip`` names one example for each vector that is left out.
+        """
+        n, query = len(self.labels), np.zeros(len(self.terms))
+        for part in range(0, len(vectors), BATCH):
+            batch = vectors[part:part + BATCH]
+            dense = np.zeros((len(batch), len(self.common)), np.float32)
+            for i, (at, weights) in enumerate(batch):
+                rows = self.row[at]
+                dense[i, rows[rows >= 0]] = weights[rows >= 0]
+            sums = dense @ self.common
+            for i, (at, weights) in enumerate(batch):
+                posted = self.begin[at], self.begin[at + 1]
+                near = sums[i]
+                near += np.bincount(_joined(self.docs, *posted), np.repeat(
+                    weights, posted[1] - posted[0]) * _joined(self.posted, *posted), n)
+                if skip is not None:
+                    near[skip[part + i]] = -1
+                # The k-th best of any k groups' best is no better than the k-th best of all.
+                groups = n // 32
+                least = 0.0
+                if groups >= k:
+                    best = near[:groups * 32].reshape(32, groups).max(axis=0)
+                    least = np.partition(best, groups - k)[groups - k] - ROUNDING
+                found = np.nonzero((near >= least) & (near > 0))[0]
+                query[at] = weights
+                own = self.first[found], self.first[found + 1]
+                scores = sums_by_run(query[_joined(self.at, *own)] * _joined(self.values, *own),
+                                     own[1] - own[0])
+                query[at] = 0
+                order = np.lexsort((found, -scores))[:k]
+                yield found[order], scores[order]
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic neighbours, weighted by similarity, with one vote for the base rate."""
@@ -111,47 +159,42 @@ class Index:
         return np.interp(votes, edges, self.bins)
 
 
-def build_index(doc_ids: np.ndarray, labels: np.ndarray, terms: list[np.ndarray],
-                names: list[str]) -> Index:
-    """An index of labelled examples, given the candidate terms in each of them."""
-    n, toxic = len(labels), int(labels.sum())
-    with_term = np.zeros((2, len(names)))
-    for own, label in zip(terms, labels):
-        with_term[int(label), np.unique(own)] += 1
-    a, b = with_term[1] + 0.5, with_term[0] + 0.5
-    c, d = toxic - with_term[1] + 0.5, n - toxic - with_term[0] + 0.5
-    odds, error = np.log(a * d / (b * c)), np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
-    chosen = np.nonzero((a >= LEAST_SHARE * (a + b)) & (odds >= LEAST_ERRORS * error))[0]
-    renamed = np.full(len(names) + 1, -1)
-    renamed[chosen] = np.arange(len(chosen))
-    idf = np.log((n + 1) / (with_term.sum(axis=0)[chosen] + 1)) + 1
-
-    kept = [renamed[own][renamed[own] >= 0] for own in terms]
-    empty = np.array([len(own) == 0 for own in kept], bool)
-    base = (labels[empty].sum() + 0.5) / (empty.sum() + 1 + 0.5 * n / max(1, toxic))
-    index = Index({names[t]: i for i, t in enumerate(chosen)}, idf, np.zeros(0, np.int64),
-                  np.zeros(0), [], np.zeros(0), np.zeros(0), float(base), np.zeros(0))
-    rows = [(*index.vector(own), doc, label)
-            for own, doc, label in zip(kept, doc_ids, labels) if len(own)]
-    rows.sort(key=lambda r: (int(r[0][np.argmax(r[1])]), int(r[2])))
-    index.doc_ids = np.array([r[2] for r in rows], np.int64)
-    index.labels = np.array([r[3] for r in rows], float)
-    blocks = -(-len(rows) // BLOCK)
-    index.first = np.zeros((len(chosen), blocks + 1), np.int64)
-    index.most = np.zeros((len(chosen), blocks))
-    docs = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    own = np.concatenate([r[0] for r in rows] or [np.zeros(0, np.int64)])
-    weights = np.concatenate([r[1] for r in rows] or [np.zeros(0)])
-    np.maximum.at(index.most, (own, docs // BLOCK), weights)
-    for term in range(len(chosen)):
-        at = own == term
-        index.postings.append((docs[at], weights[at]))
-        index.first[term] = np.searchsorted(docs[at], np.arange(blocks + 1) * BLOCK)
-
-    votes = np.array([index.vote(*index.nearest(r[0], r[1], skip=i)) for i, r in enumerate(rows)])
-    at = np.minimum((votes * CALIBRATION_BINS).astype(int), CALIBRATION_BINS - 1)
-    seen = np.bincount(at, minlength=CALIBRATION_BINS)
-    hits = np.bincount(at, weights=index.labels, minlength=CALIBRATION_BINS)
+def term_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Inverse document frequency times the size of the log ratio between the labels.
+
+    ``toxic`` and ``clean`` count the examples of each label that have a term.
+    """
+    idf = np.log((n_toxic + n_clean + 1) / (toxic + clean + 1)) + 1
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
+    return idf * np.abs(ratio)
+
+
+def build_index(doc_ids: np.ndarray, labels: np.ndarray, hashes: list[np.ndarray],
+                counts: list[np.ndarray]) -> Index:
+    """An index of labelled examples, given the distinct terms of each and how often it has them."""
+    n, n_toxic = len(labels), int(labels.sum())
+    lengths = np.array([len(own) for own in hashes], np.int64)
+    first = np.concatenate(([0], np.cumsum(lengths)))
+    terms, at = np.unique(np.concatenate([*hashes, np.zeros(0, np.int64)]), return_inverse=True)
+    at = at.astype(np.int32)
+    docs = np.repeat(np.arange(n, dtype=np.int32), lengths)
+    having = np.bincount(at, minlength=len(terms))
+    toxic = np.bincount(at[labels[docs] == 1], minlength=len(terms))
+    weights = term_weights(toxic, having - toxic, n_toxic, n - n_toxic)
+    times = np.concatenate([*counts, np.ones(1, np.int64)])
+    times = times[:-1].astype(np.min_scalar_type(times.max()))
+
+    share = (n_toxic + 0.5) / (n + 1)
+    base = (labels[lengths == 0].sum() + share) / ((lengths == 0).sum() + 1)
+    index = Index(terms, weights, doc_ids, labels.astype(float), float(base), np.zeros(0), first, at,
+                  times)
+
+    own = np.nonzero(lengths)[0]
+    vectors = [(at[first[i]:first[i + 1]], index.values[first[i]:first[i + 1]]) for i in own]
+    votes = np.array([index.vote(*near) for near in index.nearest(vectors, skip=own)])
+    place = np.minimum((votes * CALIBRATION_BINS).astype(int), CALIBRATION_BINS - 1)
+    seen = np.bincount(place, minlength=CALIBRATION_BINS)
+    hits = np.bincount(place, weights=index.labels[own], minlength=CALIBRATION_BINS)
     middle = (np.arange(CALIBRATION_BINS) + 0.5) / CALIBRATION_BINS
     index.bins = np.maximum.accumulate((hits + 2 * middle) / (seen + 2))
     return index
@@ -160,47 +203,36 @@ def build_index(doc_ids: np.ndarray, labels: np.ndarray, terms: list[np.ndarray]
 def fit(examples: DataFrame) -> Index:
     """The index of a bounded sample of ``doc_id``, ``text`` and ``label`` (0 or 1).
 
-    Rows without a label take no part. Without toxic examples no term is chosen and
-    every text gets the same chance.
+    Rows without a label take no part. Without examples every text gets the same chance.
     """
-    spark = examples.sparkSession
-    checkpoint_root(spark)
-    ensure_importable(spark)
-    sample = (examples.filter("label is not null")
-              .select("doc_id", utf8("text").alias("text"), F.col("label").cast("int").alias("label"))
-              .checkpoint())
-
-    def toxic_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter(t for text in batch["text"]
-                           for t in {t for w in set(text.split()) for t in terms_of(w)})
-            yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
-
-    names = sorted(r.term for r in sample.filter("label = 1")
-                   .mapInPandas(toxic_terms, "term string, n long").groupBy("term")
-                   .agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_EXAMPLES).collect())
-    places = spark.sparkContext.broadcast({t: i for i, t in enumerate(names)})
+    ensure_importable(examples.sparkSession)
 
     def example_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = term_table(places.value)
+        table = term_table()
         for batch in batches:
             texts, own = batch["text"].tolist(), []
             for part in slices(texts):
                 terms, counts = table.expand(texts[part])
-                own += [t.astype("<i4").tobytes() for t in np.split(terms, np.cumsum(counts)[:-1])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "terms": own})
-
-    rows = (sample.mapInPandas(example_terms, "doc_id long, label int, terms binary")
-            .toPandas().sort_values(["doc_id", "label", "terms"]))
+                own += [np.unique(t, return_counts=True)
+                        for t in np.split(terms, np.cumsum(counts)[:-1])]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
+                                "terms": [t.astype("<i8").tobytes() for t, _ in own],
+                                "counts": [n.astype("<i4").tobytes() for _, n in own]})
+
+    rows = (examples.filter("label is not null")
+            .select("doc_id", utf8("text").alias("text"), F.col("label").cast("int").alias("label"))
+            .mapInPandas(example_terms, "doc_id long, label int, terms binary, counts binary")
+            .toPandas().sort_values(["doc_id", "label", "terms", "counts"]))
     return build_index(rows["doc_id"].to_numpy(np.int64), rows["label"].to_numpy(np.int64),
-                       [np.frombuffer(t, "<i4") for t in rows["terms"]], names)
+                       [np.frombuffer(t, "<i8") for t in rows["terms"]],
+                       [np.frombuffer(n, "<i4") for n in rows["counts"]])
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
     """``doc_id``, ``score`` and ``evidence`` (the three nearest examples) for every whole text.
 
-    Texts without any chosen term, null and empty ones included, get the share of
-    toxic examples among such texts, and no evidence. Other columns are ignored.
+    Texts without any term of the examples, null and empty ones included, get the share
+    of toxic examples among such texts, and no evidence. Other columns are ignored.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -208,16 +240,15 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = model.value
-        table = term_table(index.places)
+        table = term_table(index.terms)
         for batch in batches:
             texts = batch["text"].tolist()
             scores, evidence = np.full(len(texts), index.base), [[] for _ in texts]
             for part in slices(texts):
                 terms, counts = table.expand(texts[part])
-                starts = starts_of(counts)
-                for i in np.nonzero(counts)[0]:
-                    found, near = index.nearest(
-                        *index.vector(terms[starts[i]:starts[i] + counts[i]]))
+                starts, full = starts_of(counts), np.nonzero(counts)[0]
+                vectors = [index.vector(terms[starts[i]:starts[i] + counts[i]]) for i in full]
+                for i, (found, near) in zip(full, index.nearest(vectors)):
                     scores[part.start + i] = index.chance(index.vote(found, near))
                     evidence[part.start + i] = [
                         {"doc_id": int(index.doc_ids[f]), "similarity": float(s),

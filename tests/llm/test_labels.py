@@ -18,26 +18,39 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert all(r.evidence for r in rows if r.predicted)
 
 
-def test_search_in_blocks_is_exact():
+def test_search_is_exact():
     rng = np.random.default_rng(4)
-    names = [f"t{i}" for i in range(30)]
     labels = rng.integers(0, 2, 600)
-    terms = [rng.integers(0, 30 if y or rng.random() < 0.05 else 15, rng.integers(1, 9))
-             for y in labels]
-    index = toxicity.build_index(np.arange(600), labels, terms, names)
-    assert len(index.idf) > 3
-    dense = np.zeros((len(index.doc_ids), len(index.idf)))
-    for term, (docs, weights) in enumerate(index.postings):
-        dense[docs, term] = weights
-    for _ in range(100):
-        at, weights = index.vector(rng.integers(0, len(index.idf), 4))
+    own = [np.unique(np.append(rng.integers(0, 30 if y or rng.random() < 0.05 else 15, size),
+                               rng.integers(30, 400, size)), return_counts=True)
+           for y, size in zip(labels, rng.integers(1, 9, 600))]
+    index = toxicity.build_index(np.arange(600), labels, *zip(*own))
+    assert 3 < len(index.common) < len(index.terms)
+    dense = np.zeros((600, len(index.terms)))
+    for i, (terms, counts) in enumerate(own):
+        at, weights = index.vector(np.repeat(np.searchsorted(index.terms, terms), counts))
+        dense[i, at] = weights
+    vectors = [index.vector(rng.integers(0, len(index.terms), 4)) for _ in range(100)]
+    for (at, weights), (found, near) in zip(vectors, index.nearest(vectors), strict=True):
         scores = dense[:, at] @ weights
         want = [i for i in np.lexsort((np.arange(len(scores)), -np.round(scores, 12)))
                 if scores[i] > 0][:toxicity.NEIGHBOURS]
-        found, near = index.nearest(at, weights)
         assert np.allclose(near, scores[want]) and np.allclose(scores[found], near)
 
 
+def test_rare_words_of_toxic_examples_count(spark):
+    """Made-up texts: an insult that few examples hold beside a frequent one."""
+    insult = lambda i: " grumpfel" if i < 6 else " blorkig" if i < 30 else ""
+    rows = [(i, f"we met on day {'abcdefghij'[i % 10]} in town" + insult(i), int(i < 30))
+            for i in range(300)]
+    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    new = spark.createDataFrame([(1, "you grumpfel"), (2, "we met in town")],
+                                "doc_id long, text string")
+    found = {r.doc_id: r for r in toxicity.score(new, index).collect()}
+    assert {e.doc_id for e in found[1].evidence} <= set(range(6)) and found[1].evidence
+    assert found[2].evidence and found[1].score > 0.5 > found[2].score
+
+
 def test_language_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     rows = (jobs.languages(spark, folder).filter("held_out").join(
