@@ -25,7 +25,6 @@ from cohort_risk.session import ensure_importable
 MOST_EXAMPLES = 20_000
 BUCKETS = 1 << 16
 ROUNDS = 8
-MOST_LANGUAGES = 4
 UNKNOWN = "und"
 
 _NO_LETTERS = re.compile(r"(?:[^\w\n]|[\d_])+")
@@ -125,7 +124,7 @@ def chosen_shares(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
     penalty = np.log(np.maximum(counts, 2))
     best = (rank == 0).astype(float)
     value = shares(likelihoods, counts, best, 0)[1]
-    for size in range(2, min(n, MOST_LANGUAGES) + 1):
+    for size in range(2, n + 1):
         open_texts = np.nonzero(bound - (size - 1) * penalty > value)[0]
         if not len(open_texts):
             break

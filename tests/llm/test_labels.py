@@ -68,6 +68,14 @@ def test_mixed_texts_get_their_shares(spark, sf01):
     assert row.languages["de"] == pytest.approx(0.5, abs=0.15)
 
 
+def test_a_text_may_have_more_than_four_languages():
+    """Six made-up languages, each word certain to be of one of them."""
+    likelihoods = np.full((600, 6), 1e-6)
+    likelihoods[np.arange(600), np.arange(600) % 6] = 1
+    found = language.chosen_shares(likelihoods, np.array([600]))
+    assert found[0] == pytest.approx(np.full(6, 1 / 6), abs=1e-3)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     model = language.fit(odd_docs.selectExpr("text", "lang AS label"))
     rows = {r.doc_id: r for r in language.identify(odd_docs, model).collect()}
