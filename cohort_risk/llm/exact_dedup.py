@@ -30,7 +30,8 @@ MAX_CHUNK = 65536
 BLOCK = 1 << 20
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
-RECIPE_SCHEMA = ("doc_id long, text_hash long, n_chars long, text_sha256 string, "
+#: ``doc_id`` goes through pandas as text, since a null would turn its column into doubles.
+RECIPE_SCHEMA = ("doc_id string, text_hash long, n_chars long, text_sha256 string, "
                  "chunks array<struct<id: long, digest: binary>>")
 
 #: One odd multiplier per position of the 16-byte window that decides a cut.
@@ -91,7 +92,7 @@ def exact_duplicates(docs: DataFrame,
 
     White space is space, tab, line feed, carriage return, vertical tab and form
     feed; null counts as the empty text, and empty texts are equal. The row with
-    the most code points in its original text stays, then the smallest ``doc_id``.
+    the most code points in its original text stays, then the smallest ``doc_id``, null last.
     Of rows that are equal in ``doc_id`` and text, all are marked alike. Other columns
     are ignored.
 
@@ -115,11 +116,12 @@ def exact_duplicates(docs: DataFrame,
 
     path = run_path(spark, "exact_dedup")
     text = utf8("text")
-    (docs.select("doc_id", F.xxhash64(text).alias("text_hash"),
+    (docs.select(F.col("doc_id").cast("string"), F.xxhash64(text).alias("text_hash"),
                  F.char_length(text.cast("string")).cast("long").alias("n_chars"),
                  text.alias("text"))
      .mapInPandas(read, RECIPE_SCHEMA).write.parquet(path))
-    read_once = spark.read.schema(RECIPE_SCHEMA).parquet(path)
+    read_once = (spark.read.schema(RECIPE_SCHEMA).parquet(path)
+                 .withColumn("doc_id", F.col("doc_id").cast("long")))
 
     shared = (read_once.select(F.explode("chunks").alias("c"))
               .groupBy("c.id").agg(F.min("c.digest").alias("one"), F.max("c.digest").alias("other"))
@@ -130,14 +132,15 @@ def exact_duplicates(docs: DataFrame,
         recipes = _with_own_identifiers(recipes, shared)
     recipes = recipes.drop("chunks")
     groups = (recipes.groupBy("recipe")
-              .agg(F.min(F.struct((-F.col("n_chars")).alias("longest"), "doc_id", "text_hash"))
+              .agg(F.min(F.struct((-F.col("n_chars")).alias("longest"),
+                              F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
                    .alias("first"),
                    F.count("*").alias("group_size"))
               .select("recipe", F.col("first.doc_id").alias("keep_id"),
                       F.col("first.text_hash").alias("keep_hash"), "group_size"))
     return (recipes.join(groups, "recipe")
             .select("doc_id", "keep_id", "group_size",
-                    ((F.col("doc_id") == F.col("keep_id"))
+                    (F.col("doc_id").eqNullSafe(F.col("keep_id"))
                      & (F.col("text_hash") == F.col("keep_hash"))).alias("kept"),
                     "text_sha256", "text_hash"))
 
@@ -149,11 +152,12 @@ def _with_own_identifiers(recipes: DataFrame, shared: DataFrame) -> DataFrame:
     could equal it hold the same shared identifier and change alike.
     """
     struck = (recipes.select(F.col("doc_id").alias("struck"), F.explode("recipe").alias("id"))
-              .join(shared, "id", "left_semi").select("struck").distinct())
+              .join(shared, "id", "left_semi").select("struck", F.lit(True).alias("is_struck"))
+              .distinct())
     by_digest = F.flatten(F.transform("chunks", lambda c: F.array(*[
         F.conv(F.hex(F.substring(c["digest"], 8 * n + 1, 8)), 16, -10).cast("long")
         for n in range(4)])))
-    return (recipes.join(struck, recipes["doc_id"] == struck["struck"], "left")
-            .withColumn("recipe", F.when(F.col("struck").isNull(), F.col("recipe"))
+    return (recipes.join(struck, recipes["doc_id"].eqNullSafe(struck["struck"]), "left")
+            .withColumn("recipe", F.when(F.col("is_struck").isNull(), F.col("recipe"))
                         .otherwise(by_digest))
-            .drop("struck"))
+            .drop("struck", "is_struck"))

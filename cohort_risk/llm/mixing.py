@@ -129,8 +129,8 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS,
 
     The same rows and ``seed`` give the same mix. Rows that repeat a ``doc_id`` within a
     source count as one document of their joint size. Texts that are null or hold no
-    word have size 0 and no copies. A null source is a source like any other. An empty
-    table gives no rows.
+    word have size 0 and no copies. A null source or ``doc_id`` is one like any other. An
+    empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
     sizes = (docs.select("doc_id", F.col("source").cast("string").alias("source"),
@@ -167,7 +167,7 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS,
     if settled is not None:
         extra = settled.select(F.col("source").alias("of"), F.col("item.doc_id").alias("id"),
                                F.col("item.p").alias("extra"))
-        result = drawn.join(extra, (F.col("doc_id") == F.col("id"))
+        result = drawn.join(extra, F.col("doc_id").eqNullSafe(F.col("id"))
                             & F.col("source").eqNullSafe(F.col("of")), "left")
     else:
         result = drawn.withColumn("extra", F.lit(None).cast("double"))
@@ -189,7 +189,7 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame, seed: int = SEED) -> Data
     more = (_uniform(F.col("doc_id"), F.lit(seed + 2)) < F.col("part")).cast("int")
     taken = (mixed.select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
                           (F.col("copies") + more).alias("__copies")).filter("__copies > 0"))
-    return (docs.join(taken, (docs["doc_id"] == taken["__id"])
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["__id"])
                       & docs["source"].cast("string").eqNullSafe(taken["__source"]))
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*[docs[f"`{c}`"] for c in docs.columns]))

@@ -36,7 +36,8 @@ TASKS_PER_MERGE = 64
 #: Words whose ids a worker process remembers, at about 150 bytes each.
 TOKENIZED_WORDS = 700_000
 
-PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
+#: ``doc_id`` goes through pandas as text, since a null would turn its column into doubles.
+PIECE_SCHEMA = ("doc_id string, start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
 
 
@@ -195,7 +196,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
         return _rows(list(enumerate(closed, ((1 << 30) + group) << 32)))
 
     path = run_path(spark, "packing")
-    (docs.select("doc_id", utf8("text").alias("text"))
+    (docs.select(F.col("doc_id").cast("string"), utf8("text").alias("text"))
      .mapInPandas(place, f"{PIECE_SCHEMA}, task int, is_open boolean")
      .write.partitionBy("is_open").parquet(path))
     placed = spark.read.schema(f"{PIECE_SCHEMA}, task int, is_open boolean").parquet(path)
@@ -203,4 +204,5 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
     left = placed.filter("is_open").select(*columns, "task")
     merged = (left.groupBy(F.floor(F.col("task") / TASKS_PER_MERGE).alias("tasks"))
               .applyInPandas(merge, PIECE_SCHEMA))
-    return placed.filter("not is_open").select(*columns).unionByName(merged)
+    return (placed.filter("not is_open").select(*columns).unionByName(merged)
+            .withColumn("doc_id", F.col("doc_id").cast("long")))

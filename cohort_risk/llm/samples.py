@@ -35,6 +35,6 @@ def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """
     named = kept.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
     hashed = docs.withColumn("__text", F.xxhash64(utf8("text")))
-    return (hashed.join(named, (F.col("doc_id") == F.col("__id"))
+    return (hashed.join(named, F.col("doc_id").eqNullSafe(F.col("__id"))
                         & (F.col("__text") == F.col("__hash")), "left_semi")
             .dropDuplicates(["doc_id", "__text"]).drop("__text"))

@@ -133,9 +133,12 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
                                 "fingerprint": prints.view(np.int64)})
 
+    # A null would turn the column of identifiers into doubles, so they pass as text.
     text = utf8("text")
-    return (docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-            .mapInPandas(read, "doc_id long, text_hash long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("string"), F.xxhash64(text).alias("text_hash"),
+                        text.alias("text"))
+            .mapInPandas(read, "doc_id string, text_hash long, fingerprint long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
@@ -145,7 +148,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     Words are runs of anything but ASCII white space, with A-Z in lower case. Two
     documents link when their fingerprints differ in at most ``most_bits`` bits (3
     at most); ``component_id`` is the smallest ``doc_id`` reachable by links, the
-    document's own included. A null or empty text has fingerprint zero and links
+    document's own included, null last. A null or empty text has fingerprint zero and links
     like any other. One document of each group is ``kept``, the one with that ``doc_id``;
     of rows that repeat it, those with the smallest ``text_hash``. Every row is returned,
     repeated ones too. Other columns are ignored.
@@ -159,8 +162,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     path = run_path(spark, "simhash")
     fingerprints(docs, size).write.parquet(path)
     printed = spark.read.parquet(path)
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    nodes = printed.groupBy("fingerprint").agg(first)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = printed.groupBy("fingerprint").agg(F.min(row).alias("first"))
 
     def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -187,5 +190,5 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
                .select("fingerprint", F.coalesce("of_group", "first").alias("first")))
     return (printed.join(grouped, "fingerprint")
             .select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"),
-                    (F.struct("doc_id", "text_hash") == F.col("first")).alias("kept"),
+                    (row == F.col("first")).alias("kept"),
                     "text_hash"))

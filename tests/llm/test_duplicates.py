@@ -96,6 +96,20 @@ def test_near_duplicates_match_brute_force(spark, sf001, odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_id_stay_or_give_way(spark):
+    """Made-up texts; the large identifier does not fit a double."""
+    large = 2**60 + 1
+    docs = spark.createDataFrame(
+        [(None, "one two three"), (large, "one two three"), (None, "four five six seven")],
+        "doc_id long, text string").coalesce(1)
+    want = [(None, "four five six seven"), (large, "one two three")]
+    same = lambda chunk: 1
+    for found in (exact_dedup.exact_duplicates(docs), exact_dedup.exact_duplicates(docs, same),
+                  simhash.near_duplicates(docs)):
+        left = only_rows(docs, found.filter("kept")).collect()
+        assert sorted(map(tuple, left), key=lambda r: r[1]) == want
+
+
 def test_keys_meet_for_every_pair_within_three_bits():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**63, 5000, dtype=np.int64) * 2 + rng.integers(0, 2, 5000)

@@ -62,6 +62,16 @@ def test_expected_copies_do_not_depend_on_size(spark):
     assert taken[0] == pytest.approx(taken[1], abs=0.2)
 
 
+def test_document_without_id_is_mixed_in(spark):
+    docs = spark.createDataFrame([(None, "w " * 10, "a"), (1, "w " * 10, "a"), (2, "w", "b")],
+                                 "doc_id long, text string, source string")
+    rows = mixing.mix(docs, share=1.0, weights=(1.0,), most=1.5).collect()
+    own = [r for r in rows if r.source == "a"]
+    assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=1)
+    taken = mixing.mixed_documents(docs, mixing.mix(docs, share=2.0)).collect()
+    assert sum(r.doc_id is None for r in taken) == 2
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     rows = mixing.mix(odd_docs).collect()
     assert all(r.taken == 0 for r in rows if r["size"] == 0)

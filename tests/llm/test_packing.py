@@ -58,3 +58,10 @@ def test_open_windows_are_bounded_and_gaps_filled():
         closed += packer.add_document(i, np.arange(rng.integers(1, 260)))
         assert len(packer.free) <= 4
     assert min(sum(len(p[2]) for p in w) for w in closed) >= 95
+
+
+def test_documents_without_id_leave_other_ids_whole(spark, tokenizer_dir):
+    docs = spark.createDataFrame([(None, "one"), (2**60 + 1, "two")],
+                                 "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, f"{tokenizer_dir}/word_bpe_49k.json").collect()
+    assert {r.doc_id for r in pieces} == {None, 2**60 + 1}
