@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cohort_risk import presets
 from cohort_risk.functions.ranking import hash_ranks, running_totals, seeded_hash
 from cohort_risk.operators import clustering
-from cohort_risk.operators.encoding import Vocabulary, fit_vocabulary
+from cohort_risk.operators.encoding import (Vocabulary, distinct_levels, fit_vocabulary, one_hot_rows,
+                                            vocabulary_table)
 from cohort_risk.operators.prepare import (column_roles as roles_of, filled, kept_columns,
                                            label_filter, leakage_columns)
 from cohort_risk.plans.registry import distinct_submissions
@@ -88,14 +89,20 @@ def training_rows(records: DataFrame) -> DataFrame:
 HELPER_COLUMNS = ("label", "split", "repeat_no", "fold")
 
 
+def feature_columns(rows: DataFrame, exclude: tuple[str, ...] = HELPER_COLUMNS
+                    ) -> tuple[list[str], list[str]]:
+    """Numeric and categorical feature columns, from the schema."""
+    kept = [c for c in kept_columns(rows.columns) if c not in exclude]
+    roles = dict(roles_of(rows, kept))
+    return ([c for c in kept if roles[c] == "numeric"],
+            [c for c in kept if roles[c] == "categorical"])
+
+
 def matrix_spec(rows: DataFrame, vocab_rows: DataFrame | None = None,
                 exclude: tuple[str, ...] = HELPER_COLUMNS) -> MatrixSpec:
     """Feature roles from the schema; vocabulary fitted on ``vocab_rows``
     (the training rows by default)."""
-    kept = [c for c in kept_columns(rows.columns) if c not in exclude]
-    roles = dict(roles_of(rows, kept))
-    numeric = [c for c in kept if roles[c] == "numeric"]
-    categorical = [c for c in kept if roles[c] == "categorical"]
+    numeric, categorical = feature_columns(rows, exclude)
     vocab = fit_vocabulary(vocab_rows if vocab_rows is not None else rows, categorical)
     return MatrixSpec(numeric=numeric, categorical=categorical, vocabulary=vocab)
 
@@ -125,21 +132,25 @@ def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric training matrix in long form: one row per record and
     feature, with the row's label."""
     rows = training_rows(_records(spark, folder))
-    spec = matrix_spec(rows)
-    cols = matrix_columns(rows, spec)
+    numeric, categorical = feature_columns(rows)
+    label = F.col(presets.LABEL).cast("int").alias("label")
+    dummies = one_hot_rows(rows, ["record_id", presets.LABEL], categorical,
+                           vocabulary_table(rows, categorical))
+    encoded = dummies.select("record_id", F.col("dummy").alias("feature"),
+                             F.col("value").cast("double").alias("value"), label)
+    if not numeric:
+        return encoded
     return rows.select(
-        "record_id", F.col(presets.LABEL).cast("int").alias("label"),
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), c.alias("value"))
-                            for f, c in cols.items()])).alias("p")
-    ).select("record_id", "p.feature", "p.value", "label")
+        "record_id", label,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), filled(F.col(f"`{c}`")).alias("value"))
+                            for c in numeric])).alias("p")
+    ).select("record_id", "p.feature", "p.value", "label").unionByName(encoded)
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Kept levels of each text feature, with dummy names and positions."""
     rows = label_filter(_records(spark, folder))
-    vocab = fit_vocabulary(rows, presets.CATEGORY_COLUMNS)
-    return spark.createDataFrame(vocab.rows(),
-                                 "column_name STRING, level STRING, dummy STRING, position INT")
+    return vocabulary_table(rows, presets.CATEGORY_COLUMNS)
 
 
 def stage_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +158,10 @@ def stage_shapes(spark: SparkSession, folder: str) -> DataFrame:
     df = _records(spark, folder)
     kept = kept_columns(df.columns)
     valid = label_filter(df)
-    spec = matrix_spec(valid.dropDuplicates(["record_id"]))
-    n_encoded = len(spec.features) + 1
+    numeric, categorical = feature_columns(valid)
+    levels = distinct_levels(valid.dropDuplicates(["record_id"]), categorical)
+    n_dummies = levels.groupBy("column_name").count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    n_encoded = len(numeric) + n_dummies + 1
     counts = df.agg(F.count(F.lit(1)).alias("loaded"),
                     F.count(F.when(F.col(presets.LABEL).isin(*presets.VALID_LABELS), 1))
                     .alias("cleaned"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohort_risk import presets
 from cohort_risk.functions import rules
 from cohort_risk.functions.ranking import running_totals
-from cohort_risk.operators.encoding import fit_vocabulary
+from cohort_risk.operators.encoding import one_hot_rows, vocabulary_table
 from cohort_risk.operators.prepare import label_filter
 from cohort_risk.sources.tables import read_table
 from cohort_risk.sources.uploads import UPLOAD_KEYS, is_decimal, is_missing, parse_upload
@@ -114,12 +114,6 @@ def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded lines encoded with the vocabulary fitted on the registry."""
     records = label_filter(read_table(spark, folder, "case_records"))
-    vocab = fit_vocabulary(records, presets.CATEGORY_COLUMNS)
-    up = _uploads(spark, folder)
-    cols = vocab.columns({c: F.col(f"`{c}`") for c in up.columns})
-    if not cols:
-        return spark.createDataFrame([], "batch_id BIGINT, line_no INT, dummy STRING, value INT")
-    return up.select(*LINE_KEYS, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("dummy"), col.cast("int").alias("value"))
-        for name, col in cols.items()])).alias("d")).select(*LINE_KEYS, "d.*")
+    vocabulary = vocabulary_table(records, presets.CATEGORY_COLUMNS)
+    return one_hot_rows(_uploads(spark, folder), LINE_KEYS, presets.CATEGORY_COLUMNS, vocabulary)
 

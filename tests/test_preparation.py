@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cohort_risk.operators import encoding
 from cohort_risk.plans import preparation
 from cohort_risk.plans.preparation import (holdout_quotas, ordered_fold_sizes,
                                            ordered_kfold_of, repeated_kfold_of,
@@ -69,3 +70,13 @@ def test_training_table_has_no_leaky_columns(spark, sf001):
     labels = preparation.labelled_rows(spark, sf001).select(
         F.collect_set("label")).first()[0]
     assert set(labels) <= {0, 1}
+
+
+def test_long_forms_take_any_number_of_levels(spark):
+    rows = spark.range(10_050).selectExpr("id", "concat('h', lpad(id, 5, '0')) AS centre")
+    vocabulary = encoding.vocabulary_table(rows, ["centre"])
+    found = {r.position: r.dummy for r in vocabulary.collect()}
+    assert found == {i: f"centre_h{i + 1:05d}" for i in range(10_049)}
+    some = encoding.one_hot_rows(rows.where("id IN (0, 7)"), ["id"], ["centre"], vocabulary)
+    assert some.count() == 2 * 10_049
+    assert [(r.id, r.dummy) for r in some.where("value = 1").collect()] == [(7, "centre_h00007")]
