@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_risk.llm import (chat, exact_dedup, language, mixing, neighbours, packing, quality,
-                              simhash, token_tree, toxicity)
+from cohort_risk.llm import (chat, collocations, exact_dedup, language, mixing, neighbours, packing,
+                              quality, resampling, simhash, token_tree, toxicity)
 from cohort_risk.llm.samples import labelled_sample, share_held_out
 from cohort_risk.sources.tables import read_table
 
@@ -114,3 +114,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                           tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark, with the weights of all."""
+    docs, target = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return (resampling.resample(docs, target)
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
