@@ -186,7 +186,8 @@ def phrase_counts(docs: DataFrame, s: Settings, path: str) -> tuple[DataFrame, D
                 "four": goes_on[first], "a": counts}
 
     three = F.array("w1", "w2", "w3")
-    (_read(docs, seed, s.number_bits, "lang string, w1 long, w2 long, w3 long, w4 long, four boolean, a long", longer_rows)
+    schema = "lang string, w1 long, w2 long, w3 long, w4 long, four boolean, a long"
+    (_read(docs, seed, s.number_bits, schema, longer_rows)
      .select("lang", "a", F.explode(F.when(F.col("four"), F.array(three, F.array("w1", "w2", "w3", "w4")))
                                     .otherwise(F.array(three))).alias("words"))
      .groupBy("lang", "words").agg(F.sum("a").alias("a")).filter(F.col("a") >= s.least)

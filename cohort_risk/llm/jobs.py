@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_risk.llm import (chat, collocations, exact_dedup, language, mixing, neighbours, packing,
-                              quality, resampling, simhash, token_tree, toxicity)
+                              personal, quality, resampling, simhash, token_tree, toxicity)
 from cohort_risk.llm.samples import labelled_sample, share_held_out
 from cohort_risk.sources.tables import read_table
 
@@ -116,6 +116,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "doc_tokens", "sequence_id", "offset")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of plain spellings, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    sample = labelled_sample(docs, docs.select("doc_id", F.lit(1).alias("any")), "any",
+                             personal.MOST_TEXTS)
+    found = personal.find_personal(docs, personal.fit(sample)).withColumn(
+        "plain", F.filter("spans", lambda s: s["is_plain"]))
+    listed = lambda name: F.array_join(F.transform(
+        name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("plain", lambda s: s["kind"])
+    count = lambda kind: F.size(kinds) - F.size(F.array_remove(kinds, kind))
+    return found.select(
+        "doc_id", *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal.KINDS],
+        F.sha2(listed("plain").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark, with the weights of all."""
     docs, target = (read_table(spark, folder, t) for t in ("documents", "benchmark"))

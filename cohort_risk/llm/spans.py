@@ -111,10 +111,10 @@ def parts_of(texts: Sequence[bytes], breaks: np.ndarray, most: int) -> Iterator[
     size = 0
     for text in texts:
         while len(text) > most:
-            cut, step = None, most
-            while cut is None and step < len(text):
-                found = np.flatnonzero(breaks[np.frombuffer(text, np.uint8, min(most, len(text) - step), step)])
-                cut, step = (step + int(found[0]) + 1, step) if len(found) else (None, step + most)
+            rest = np.frombuffer(text, np.uint8, offset=most)
+            looked = (breaks[rest[at:at + most]] for at in range(0, len(rest), most))
+            cut = next((most * n + int(found.argmax()) + 1 for n, found in enumerate(looked, 1)
+                        if found.any()), None)
             if cut is None:
                 break
             yield [text[:cut]]

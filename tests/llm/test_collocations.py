@@ -61,7 +61,7 @@ def test_search_stops_early_with_ties_and_repeats(spark):
 
 
 def test_words_that_share_a_number_get_others(spark):
-    words = [f"w{i}" for i in range(12)]
+    words = [f"{c}{i}" for i, c in enumerate("defghijklabc")]
     docs = spark.createDataFrame([("en", " ".join(words))] * 5, "lang string, text string")
     s = collocations.Settings(least=5, number_bits=6)
     found, seed = collocations.frequent_words(docs, s, run_path(spark, "test"))
@@ -72,6 +72,5 @@ def test_words_that_share_a_number_get_others(spark):
 def test_long_texts_are_cut_between_pieces():
     breaks = collocations.CLASSES == collocations.BREAK
     text = b"one two three. four five, six seven eight nine ten eleven"
-    parts = list(parts_of([b"a b", text, b"", b"c"], breaks, 10))
-    assert b"".join(t for part in parts for t in part) == b"a b" + text + b"c"
-    assert text[:14] in [t for part in parts for t in part]
+    parts = [t for part in parts_of([b"a b", text, b"", b"c"], breaks, 10) for t in part]
+    assert parts == [text[:14], text[14:25], b"a b", text[25:], b"", b"c"]
