@@ -151,13 +151,16 @@ def _with_own_identifiers(recipes: DataFrame, shared: DataFrame) -> DataFrame:
     Such a recipe lists every chunk by its digest's four words; all documents that
     could equal it hold the same shared identifier and change alike.
     """
-    struck = (recipes.select(F.col("doc_id").alias("struck"), F.explode("recipe").alias("id"))
-              .join(shared, "id", "left_semi").select("struck", F.lit(True).alias("is_struck"))
+    struck = (recipes.select(F.col("doc_id").alias("struck"), F.col("text_hash").alias("struck_hash"),
+                             F.explode("recipe").alias("id"))
+              .join(shared, "id", "left_semi")
+              .select("struck", "struck_hash", F.lit(True).alias("is_struck"))
               .distinct())
     by_digest = F.flatten(F.transform("chunks", lambda c: F.array(*[
         F.conv(F.hex(F.substring(c["digest"], 8 * n + 1, 8)), 16, -10).cast("long")
         for n in range(4)])))
-    return (recipes.join(struck, recipes["doc_id"].eqNullSafe(struck["struck"]), "left")
+    return (recipes.join(struck, recipes["doc_id"].eqNullSafe(struck["struck"])
+                         & (recipes["text_hash"] == struck["struck_hash"]), "left")
             .withColumn("recipe", F.when(F.col("is_struck").isNull(), F.col("recipe"))
                         .otherwise(by_digest))
-            .drop("struck", "is_struck"))
+            .drop("struck", "struck_hash", "is_struck"))

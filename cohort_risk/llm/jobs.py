@@ -22,14 +22,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-#: E-mail addresses and telephone numbers, which are masked before a text is used.
-PERSONAL = {"@": r"[\w.+-]+@[\w-]+\.[\w.-]+", "": r"\+?\d[\d ()-]{7,}\d"}
-
-
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document, and what is left once personal data are masked."""
     docs = read_table(spark, folder, "documents")
-    masked = docs.withColumn("edits", token_tree.masking_edits("text", PERSONAL, "[masked]"))
+    masked = docs.withColumn("edits", token_tree.masking_edits("text", personal.plain_spans, "[masked]"))
     return (token_tree.count_after_edits(masked, tokenizer_file("byte_bpe_50k.tiktoken"))
             .drop("tree"))
 

@@ -9,13 +9,13 @@ a penalty for each language is the text's; its largest share names the text.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ BUCKETS = 1 << 16
 ROUNDS = 8
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"(?:[^\w\n]|[\d_])+")
+_NO_LETTERS = regex.compile(r"[^\p{L}\n]+")
 
 
 def runs_of_three(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +170,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [r[0] for r in rows],
                                 "score": [r[1] for r in rows], "languages": [r[2] for r in rows]})
 
-    return (docs.select("doc_id", utf8("text").alias("text"))
-            .mapInPandas(read, "doc_id long, lang_pred string, score double, "
-                               "languages map<string, double>"))
+    return (docs.select(F.col("doc_id").cast("string"), utf8("text").alias("text"))
+            .mapInPandas(read, "doc_id string, lang_pred string, score double, "
+                               "languages map<string, double>")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))

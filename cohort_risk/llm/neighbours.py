@@ -146,7 +146,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     Both tables need ``vec_id`` and ``embedding``; other columns are ignored. Vectors
     that are null, empty, zero, or hold a null or non-finite component take no part, nor
-    do those of another length than most. Rows that repeat a ``vec_id`` count once, with
+    do those of another length than most or without a ``vec_id``, which no result could name.
+    Rows that repeat a ``vec_id`` count once, with
     the largest of their vectors. A query with fewer than ``k`` candidates gets all.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, in double precision on
@@ -158,7 +159,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20,
     ensure_importable(spark)
 
     def clean(rows: DataFrame) -> DataFrame:
-        return (rows.filter(usable("embedding"))
+        return (rows.filter(usable("embedding") & F.col("vec_id").isNotNull())
                 .groupBy("vec_id").agg(F.max(F.col("embedding").cast("array<double>"))
                                        .alias("embedding")))
 

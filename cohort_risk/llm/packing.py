@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -34,7 +35,9 @@ OPEN_WINDOWS = 32
 MAX_GAP = 16
 TASKS_PER_MERGE = 64
 #: Words whose ids a worker process remembers, at about 150 bytes each.
-TOKENIZED_WORDS = 700_000
+TOKENIZED_WORDS = 400_000
+#: Parts of words whose ids it remembers besides, at about 250 bytes each.
+MOST_PIECES = 600_000
 
 #: ``doc_id`` goes through pandas as text, since a null would turn its column into doubles.
 PIECE_SCHEMA = ("doc_id string, start long, length long, ids binary, doc_tokens long, "
@@ -44,6 +47,58 @@ PIECE_SCHEMA = ("doc_id string, start long, length long, ids binary, doc_tokens
 _TOKENIZERS: dict[str, WordTable] = {}
 
 
+def split_pattern(definition: str) -> str | None:
+    """The pattern of a tokenizer that encodes each of its matches in a text by itself."""
+    steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if [step["type"] for step in steps] != ["Split", "ByteLevel"]:
+        return None
+    first, last = steps
+    alone = (first["behavior"] == "Removed" and first["invert"]
+             and not last["use_regex"] and not last["add_prefix_space"])
+    return first["pattern"].get("Regex") if alone else None
+
+
+class Pieces(dict):
+    """Token ids of what a tokenizer's split pattern matches, each encoded once.
+
+    Words that differ in case or punctuation share pieces, and a piece goes straight to
+    the tokenizer's merges.
+    """
+
+    def __init__(self, tokenizer, pattern: str) -> None:
+        import regex
+        from tokenizers import pre_tokenizers
+
+        super().__init__({" ": None})
+        self.find, self.merge = regex.compile(f" |{pattern}").findall, tokenizer.model.tokenize
+        self.normalized = tokenizer.normalizer.normalize_str
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, piece: str) -> list[int]:
+        # Visible ASCII signs stand for their own bytes.
+        spelt = piece if piece.isascii() and piece.isprintable() else (
+            self.as_bytes.pre_tokenize_str(piece)[0][0])
+        ids = self[piece] = [t.id for t in self.merge(spelt)]
+        return ids
+
+    def encode(self, words: list[str]) -> list[list[int]] | None:
+        """The ids of each word, or nothing if a word has to go through the whole tokenizer."""
+        if len(self) > MOST_PIECES:
+            self.clear()
+            self[" "] = None
+        text = " ".join(words)
+        if len(text.split()) != len(words) or any(name in text for name in self.added):
+            return None
+        out: list[list[int]] = [[]]
+        for ids in map(self.__getitem__, self.find(self.normalized(text))):
+            if ids is None:
+                out.append([])
+            else:
+                out[-1] += ids
+        return out
+
+
 def tokenizer_for(definition: str) -> WordTable:
     """Token ids of texts, each distinct word encoded once; one table per worker process.
 
@@ -56,11 +111,16 @@ def tokenizer_for(definition: str) -> WordTable:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
-        _TOKENIZERS[key] = WordTable(lambda words: end_to_end([
-            e.ids for e in tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]),
-            np.uint32, most=TOKENIZED_WORDS)
+        tokenizer, pattern = Tokenizer.from_str(definition), split_pattern(definition)
+        pieces = Pieces(tokenizer, pattern) if pattern and tokenizer.normalizer else None
+
+        def encoded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            texts = [w.decode("utf-8", "replace") for w in words]
+            ids = pieces.encode(texts) if pieces is not None else None
+            return end_to_end(ids or [e.ids for e in tokenizer.encode_batch_fast(
+                texts, add_special_tokens=False)])
+
+        _TOKENIZERS[key] = WordTable(encoded, np.uint32, most=TOKENIZED_WORDS)
     return _TOKENIZERS[key]
 
 

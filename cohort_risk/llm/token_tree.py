@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -129,26 +129,24 @@ def _is_cut(text: str, at: int) -> bool:
     return 0 < at < len(text) and text[at].isspace() and not text[at - 1].isspace()
 
 
-def masking_edits(text: str, patterns: dict[str, str], mask: str) -> Column:
-    """Edits that put ``mask`` in place of every match, from the last to the first.
+def masking_edits(text: str, spans_of: Callable[[str], list[tuple]], mask: str) -> Column:
+    """Edits that put ``mask`` in place of every span, from the last to the first.
 
-    Each pattern stands under a string that all its matches hold; texts without it are
-    passed over. Of matches that overlap, the first stays.
+    ``spans_of`` gives tuples that begin with a span's start and end. Of spans that
+    overlap, the first stays.
     """
-    def spans(texts: pd.Series) -> pd.Series:
-        found = [(sign, re.compile(pattern)) for sign, pattern in patterns.items()]
+    def edits(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            own, end = [], 0
-            for start, stop in sorted(m.span() for sign, pattern in found if sign in text
-                                      for m in pattern.finditer(text)):
-                if start >= end:
-                    own.append({"start": start, "length": stop - start, "replacement": mask})
-                    end = stop
+            own, last = [], 0
+            for start, end, *_ in spans_of(text):
+                if start >= last:
+                    own.append({"start": start, "length": end - start, "replacement": mask})
+                    last = end
             out.append(own[::-1])
         return pd.Series(out)
 
-    return F.pandas_udf(spans, EDITS)(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    return F.pandas_udf(edits, EDITS)(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
 def count_after_edits(docs: DataFrame, ranks_path: str, edits: str = "edits") -> DataFrame:
@@ -183,6 +181,7 @@ def count_after_edits(docs: DataFrame, ranks_path: str, edits: str = "edits") ->
                                               "chars_edited", "chars_encoded", "tree"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return (docs.select("doc_id", text, F.coalesce(edits, F.array().cast(EDITS)).alias("edits"))
-            .mapInPandas(count, "doc_id long, n_tokens long, n_edits int, n_tokens_edited long, "
-                                "chars_edited long, chars_encoded long, tree array<long>"))
+    return (docs.select(F.col("doc_id").cast("string"), text, F.coalesce(edits, F.array().cast(EDITS)).alias("edits"))
+            .mapInPandas(count, "doc_id string, n_tokens long, n_edits int, n_tokens_edited long, "
+                                "chars_edited long, chars_encoded long, tree array<long>")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))

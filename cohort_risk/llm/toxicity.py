@@ -1,19 +1,20 @@
 """Toxicity by the nearest labelled examples.
 
 Documents are compared by the exact cosine of their TF-IDF vectors over all words that
-the examples hold. Each word also weighs by how differently the two labels use it, so
-that few telling words count for more than the subject of a text; none is left out.
-A search adds up the words that many examples share as a matrix product and the others
-from an inverted list, and computes the similarities of all that can be among the nearest
-again in double precision. The neighbours vote with their similarity as weight, and
-votes become chances by how often examples with such votes, their own left out, are
-toxic.
+the examples hold. A word also weighs by how differently the two labels use it, so that a few
+telling words count for more than the subject of a text; none is left out.
+
+The examples stand in an inverted index, in blocks with the largest weight that each word has
+there. A search adds up the words that can matter most. From the others' largest weights
+it follows which examples, and mostly which whole blocks, can't be among the nearest; the rest
+are compared in full. The neighbours vote with their similarity as weight, and votes become
+chances by how often examples with such votes, their own left out, are toxic.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -27,10 +28,12 @@ from cohort_risk.session import ensure_importable
 
 MOST_EXAMPLES = 20_000
 NEIGHBOURS = 15
-#: Texts that are searched for together.
-BATCH = 64
-#: Terms in more than this share of the examples are compared as a matrix product.
-COMMON_SHARE = 0.08
+#: Examples in a block.
+BLOCK = 128
+#: Words that add less than this to a similarity, together, are left to their bounds; the next
+#: limit holds when more than ``MANY`` examples may still be among the nearest.
+SPARE = (0.1, 0.03, 0)
+MANY = 150
 #: More than single precision can be wrong in a similarity.
 ROUNDING = 1e-5
 CALIBRATION_BINS = 20
@@ -62,8 +65,14 @@ def term_table(known: np.ndarray | None = None) -> WordTable:
     return WordTable(numbers_of)
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in these runs, one run after the other, and the runs' lengths."""
+    n = ends - starts
+    return np.repeat(starts - starts_of(n), n) + np.arange(n.sum()), n
+
+
 def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """These runs of the values, one after the other."""
+    """The values in these runs, one run after the other; for few long runs."""
     return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts.tolist(), ends.tolist()))])
 
 
@@ -73,7 +82,7 @@ class Index:
 
     terms: np.ndarray    # hashes, sorted
     weights: np.ndarray  # of each term
-    doc_ids: np.ndarray
+    doc_ids: list
     labels: np.ndarray
     base: float
     bins: np.ndarray
@@ -82,23 +91,26 @@ class Index:
     counts: np.ndarray
 
     def __post_init__(self) -> None:
-        n, lengths = len(self.labels), np.diff(self.first)
+        lengths = np.diff(self.first)
         self.values = (1 + np.log(self.counts, dtype=float)) * self.weights[self.at]
         norms = np.sqrt(sums_by_run(self.values ** 2, lengths))
         self.values /= np.repeat(np.maximum(norms, 1e-300), lengths)
-        docs = np.repeat(np.arange(n, dtype=np.int32), lengths)
-        having = np.bincount(self.at, minlength=len(self.terms))
-        is_common = having > COMMON_SHARE * n
-        #: Row of each term in ``common``, or -1; ``common`` is (common term, example).
-        self.row = np.where(is_common, np.cumsum(is_common) - 1, -1)
-        self.common = np.zeros((int(is_common.sum()), n), np.float32)
-        dense = is_common[self.at]
-        self.common[self.row[self.at[dense]], docs[dense]] = self.values[dense]
-        order = np.nonzero(~dense)[0]
-        order = order[np.argsort(self.at[order], kind="stable")]
-        #: Where the examples of each other term begin in ``docs`` and ``posted``.
-        self.begin = np.concatenate(([0], np.cumsum(np.where(is_common, 0, having))))
-        self.docs, self.posted = docs[order], self.values[order].astype(np.float32)
+        order = np.argsort(self.at, kind="stable")
+        #: Where the examples of each term begin in ``docs`` and ``posted``, and its largest weight.
+        self.begin = np.searchsorted(self.at[order], np.arange(len(self.terms) + 1))
+        self.docs = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[order]
+        self.posted = self.values[order].astype(np.float32)
+        #: Where the blocks of each term begin in ``blocks`` and ``most``, the largest weight there.
+        block = self.docs // BLOCK
+        new = np.flatnonzero(np.diff(self.at[order], prepend=-1) | np.diff(block, prepend=-1))
+        self.blocks, self.most = block[new], np.zeros(0, np.float32)
+        if len(new):
+            self.most = np.maximum.reduceat(self.posted, new)
+        self.block_begin = np.searchsorted(new, self.begin)
+        self.query = np.zeros(len(self.terms))
+        self.top = np.zeros(len(self.terms), np.float32)
+        if len(self.terms):
+            self.top = np.maximum.reduceat(self.posted, self.begin[:-1])
 
     def __getstate__(self) -> dict:
         """Without what follows from the fields, which is several times as large."""
@@ -114,41 +126,51 @@ class Index:
         weights = (1 + np.log(counts)) * self.weights[at]
         return at, weights / max(np.sqrt(weights @ weights), 1e-300)
 
-    def nearest(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS,
-                skip: Sequence[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places and cosines of each vector's ``k`` nearest examples with a common term.
+    def own_vector(self, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of an example."""
+        own = slice(self.first[place], self.first[place + 1])
+        return self.at[own], self.values[own]
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS,
+                skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of a vector's ``k`` nearest examples with a common term.
 
-        Ties go by place. ``skip`` names one example for each vector that is left out.
+        Ties go by place. ``skip`` names an example that is left out.
         """
-        n, query = len(self.labels), np.zeros(len(self.terms))
-        for part in range(0, len(vectors), BATCH):
-            batch = vectors[part:part + BATCH]
-            dense = np.zeros((len(batch), len(self.common)), np.float32)
-            for i, (at, weights) in enumerate(batch):
-                rows = self.row[at]
-                dense[i, rows[rows >= 0]] = weights[rows >= 0]
-            sums = dense @ self.common
-            for i, (at, weights) in enumerate(batch):
-                posted = self.begin[at], self.begin[at + 1]
-                near = sums[i]
-                near += np.bincount(_joined(self.docs, *posted), np.repeat(
-                    weights, posted[1] - posted[0]) * _joined(self.posted, *posted), n)
-                if skip is not None:
-                    near[skip[part + i]] = -1
-                # The k-th best of any k groups' best is no better than the k-th best of all.
-                groups = n // 32
-                least = 0.0
-                if groups >= k:
-                    best = near[:groups * 32].reshape(32, groups).max(axis=0)
-                    least = np.partition(best, groups - k)[groups - k] - ROUNDING
-                found = np.nonzero((near >= least) & (near > 0))[0]
-                query[at] = weights
-                own = self.first[found], self.first[found + 1]
-                scores = sums_by_run(query[_joined(self.at, *own)] * _joined(self.values, *own),
-                                     own[1] - own[0])
-                query[at] = 0
-                order = np.lexsort((found, -scores))[:k]
-                yield found[order], scores[order]
+        n = len(self.labels)
+        near, found = np.zeros((-(-n // BLOCK), BLOCK)), np.arange(0)
+        if skip is not None:
+            near.flat[skip] = -2
+        reach = weights * self.top[at]
+        order = np.argsort(reach)
+        sums, left = np.cumsum(reach[order]), len(order)
+        for spare in SPARE:
+            kept = int(np.searchsorted(sums[:left], spare))
+            used, left = order[kept:left], kept
+            posted = self.begin[at[used]], self.begin[at[used] + 1]
+            near += np.bincount(_joined(self.docs, *posted), np.repeat(
+                weights[used], posted[1] - posted[0]) * _joined(self.posted, *posted),
+                near.size).reshape(near.shape)
+            # The k-th best of the columns' best is no better than the k-th best of all.
+            best = near.max(axis=0)
+            least = max(0.0, np.partition(best, -k)[-k] - ROUNDING) if len(near) else 0.0
+            blocks = self.block_begin[at[order[:left]]], self.block_begin[at[order[:left]] + 1]
+            more = np.bincount(_joined(self.blocks, *blocks), np.repeat(
+                weights[order[:left]], blocks[1] - blocks[0]) * _joined(self.most, *blocks), len(near))
+            open_ = np.flatnonzero(near.max(axis=1) + more >= least)
+            row, column = np.nonzero((near[open_] + more[open_, None] >= least) & (near[open_] > -1))
+            found = open_[row] * BLOCK + column
+            if len(found) <= MANY:
+                break
+        found = found[found < n]
+
+        self.query[at] = weights
+        run, lengths = _runs(self.first[found], self.first[found + 1])
+        scores = sums_by_run(self.query[self.at[run]] * self.values[run], lengths)
+        self.query[at] = 0
+        order = np.lexsort((found, -scores))[:k]
+        order = order[scores[order] > 0]
+        return found[order], scores[order]
 
     def vote(self, found: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic neighbours, weighted by similarity, with one vote for the base rate."""
@@ -169,7 +191,7 @@ def term_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: in
     return idf * np.abs(ratio)
 
 
-def build_index(doc_ids: np.ndarray, labels: np.ndarray, hashes: list[np.ndarray],
+def build_index(doc_ids: list, labels: np.ndarray, hashes: list[np.ndarray],
                 counts: list[np.ndarray]) -> Index:
     """An index of labelled examples, given the distinct terms of each and how often it has them."""
     n, n_toxic = len(labels), int(labels.sum())
@@ -188,21 +210,22 @@ def build_index(doc_ids: np.ndarray, labels: np.ndarray, hashes: list[np.ndarray
     base = (labels[lengths == 0].sum() + share) / ((lengths == 0).sum() + 1)
     index = Index(terms, weights, doc_ids, labels.astype(float), float(base), np.zeros(0), first, at,
                   times)
+    return index
+
 
-    own = np.nonzero(lengths)[0]
-    vectors = [(at[first[i]:first[i + 1]], index.values[first[i]:first[i + 1]]) for i in own]
-    votes = np.array([index.vote(*near) for near in index.nearest(vectors, skip=own)])
+def calibrate(index: Index, votes: np.ndarray, labels: np.ndarray) -> None:
+    """Sets the chances that go with the examples' votes."""
     place = np.minimum((votes * CALIBRATION_BINS).astype(int), CALIBRATION_BINS - 1)
     seen = np.bincount(place, minlength=CALIBRATION_BINS)
-    hits = np.bincount(place, weights=index.labels[own], minlength=CALIBRATION_BINS)
+    hits = np.bincount(place, weights=labels, minlength=CALIBRATION_BINS)
     middle = (np.arange(CALIBRATION_BINS) + 0.5) / CALIBRATION_BINS
     index.bins = np.maximum.accumulate((hits + 2 * middle) / (seen + 2))
-    return index
 
 
 def fit(examples: DataFrame) -> Index:
     """The index of a bounded sample of ``doc_id``, ``text`` and ``label`` (0 or 1).
 
+    The searches for the examples' own neighbours are shared out among the tasks.
     Rows without a label take no part. Without examples every text gets the same chance.
     """
     ensure_importable(examples.sparkSession)
@@ -220,12 +243,27 @@ def fit(examples: DataFrame) -> Index:
                                 "counts": [n.astype("<i4").tobytes() for _, n in own]})
 
     rows = (examples.filter("label is not null")
-            .select("doc_id", utf8("text").alias("text"), F.col("label").cast("int").alias("label"))
-            .mapInPandas(example_terms, "doc_id long, label int, terms binary, counts binary")
+            .select(F.col("doc_id").cast("string"), utf8("text").alias("text"),
+                    F.col("label").cast("int").alias("label"))
+            .mapInPandas(example_terms, "doc_id string, label int, terms binary, counts binary")
             .toPandas().sort_values(["doc_id", "label", "terms", "counts"]))
-    return build_index(rows["doc_id"].to_numpy(np.int64), rows["label"].to_numpy(np.int64),
-                       [np.frombuffer(t, "<i8") for t in rows["terms"]],
-                       [np.frombuffer(n, "<i4") for n in rows["counts"]])
+    index = build_index([None if i is None else int(i) for i in rows["doc_id"]],
+                        rows["label"].to_numpy(np.int64), [np.frombuffer(t, "<i8") for t in rows["terms"]],
+                        [np.frombuffer(n, "<i4") for n in rows["counts"]])
+    spark = examples.sparkSession
+    model = spark.sparkContext.broadcast(index)
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = model.value
+        for batch in batches:
+            own = [i for i in batch["id"].tolist() if index.first[i] < index.first[i + 1]]
+            yield pd.DataFrame({"vote": [index.vote(*index.nearest(*index.own_vector(i), skip=i))
+                                         for i in own], "label": index.labels[own]})
+
+    tasks = max(1, min(len(rows) // 100, 4 * spark.sparkContext.defaultParallelism))
+    votes = spark.range(0, len(rows), 1, tasks).mapInPandas(vote, "vote double, label double").toPandas()
+    calibrate(index, votes["vote"].to_numpy(float), votes["label"].to_numpy(float))
+    return index
 
 
 def score(docs: DataFrame, index: Index) -> DataFrame:
@@ -238,22 +276,22 @@ def score(docs: DataFrame, index: Index) -> DataFrame:
     ensure_importable(spark)
     model = spark.sparkContext.broadcast(index)
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(f"score double, evidence {EVIDENCE}")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = model.value
         table = term_table(index.terms)
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch.tolist()
             scores, evidence = np.full(len(texts), index.base), [[] for _ in texts]
             for part in slices(texts):
                 terms, counts = table.expand(texts[part])
-                starts, full = starts_of(counts), np.nonzero(counts)[0]
-                vectors = [index.vector(terms[starts[i]:starts[i] + counts[i]]) for i in full]
-                for i, (found, near) in zip(full, index.nearest(vectors)):
+                starts = starts_of(counts)
+                for i in np.nonzero(counts)[0]:
+                    found, near = index.nearest(*index.vector(terms[starts[i]:starts[i] + counts[i]]))
                     scores[part.start + i] = index.chance(index.vote(found, near))
                     evidence[part.start + i] = [
-                        {"doc_id": int(index.doc_ids[f]), "similarity": float(s),
+                        {"doc_id": index.doc_ids[f], "similarity": float(s),
                          "label": int(index.labels[f])} for f, s in zip(found[:3], near)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "evidence": evidence})
+            yield pd.DataFrame({"score": scores, "evidence": evidence})
 
-    return (docs.select("doc_id", utf8("text").alias("text"))
-            .mapInPandas(read, f"doc_id long, score double, evidence {EVIDENCE}"))
+    return docs.select("doc_id", read(utf8("text")).alias("r")).select("doc_id", "r.*")

@@ -18,24 +18,39 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert all(r.evidence for r in rows if r.predicted)
 
 
-def test_search_is_exact():
+@pytest.mark.parametrize("many", [0, 150])
+def test_search_is_exact(monkeypatch, many):
+    """Against vectors worked out from the definition, for examples in several blocks."""
+    monkeypatch.setattr(toxicity, "MANY", many)
     rng = np.random.default_rng(4)
     labels = rng.integers(0, 2, 600)
     own = [np.unique(np.append(rng.integers(0, 30 if y or rng.random() < 0.05 else 15, size),
                                rng.integers(30, 400, size)), return_counts=True)
            for y, size in zip(labels, rng.integers(1, 9, 600))]
-    index = toxicity.build_index(np.arange(600), labels, *zip(*own))
-    assert 3 < len(index.common) < len(index.terms)
-    dense = np.zeros((600, len(index.terms)))
+    index = toxicity.build_index(list(range(600)), labels, *zip(*own))
+
+    times = np.zeros((600, 400))
     for i, (terms, counts) in enumerate(own):
-        at, weights = index.vector(np.repeat(np.searchsorted(index.terms, terms), counts))
-        dense[i, at] = weights
-    vectors = [index.vector(rng.integers(0, len(index.terms), 4)) for _ in range(100)]
-    for (at, weights), (found, near) in zip(vectors, index.nearest(vectors), strict=True):
-        scores = dense[:, at] @ weights
-        want = [i for i in np.lexsort((np.arange(len(scores)), -np.round(scores, 12)))
-                if scores[i] > 0][:toxicity.NEIGHBOURS]
-        assert np.allclose(near, scores[want]) and np.allclose(scores[found], near)
+        times[i, terms] = counts
+    having, toxic = (times > 0).sum(axis=0), (times[labels == 1] > 0).sum(axis=0)
+    ratio = np.log((toxic + 0.5) / (labels.sum() + 1) * (601 - labels.sum()) / (having - toxic + 0.5))
+    weights = (np.log(601 / (having + 1)) + 1) * np.abs(ratio)
+    known = having > 0
+
+    def unit(times):
+        vector = np.where(times > 0, 1 + np.log(np.maximum(times, 1)), 0) * weights * known
+        return vector / np.linalg.norm(vector)
+
+    dense = np.array([unit(t) for t in times])
+    for n in range(100):
+        terms = rng.choice(index.terms, 4) if n % 2 else np.repeat(*own[n])
+        skip = None if n % 2 else n
+        scores = dense @ unit(np.bincount(terms, minlength=400))
+        if skip is not None:
+            scores[skip] = 0
+        want = np.sort(scores[scores > 1e-12])[::-1][:toxicity.NEIGHBOURS]
+        found, near = index.nearest(*index.vector(np.searchsorted(index.terms, terms)), skip=skip)
+        assert np.allclose(near, want) and np.allclose(scores[found], near)
 
 
 def test_rare_words_of_toxic_examples_count(spark):
@@ -91,3 +106,15 @@ def test_odd_rows(spark, odd_docs, no_docs):
     nothing = toxicity.fit(no_docs.selectExpr("doc_id", "text", "1 AS label"))
     assert toxicity.score(odd_docs, nothing).count() == odd_docs.count()
     assert toxicity.score(no_docs, nothing).count() == 0
+
+
+def test_large_and_missing_ids_and_texts_without_letters(spark, odd_docs):
+    """The large identifier does not fit a double."""
+    rows = spark.createDataFrame([(None, "one two"), (2**60 + 1, "one two"), (3, "\u00b2 \u00bd 12_")],
+                                 "doc_id long, text string").coalesce(1)
+    ids = {None, 2**60 + 1, 3}
+    model = language.fit(odd_docs.selectExpr("text", "lang AS label"))
+    found = {r.doc_id: r.lang_pred for r in language.identify(rows, model).collect()}
+    assert set(found) == ids and found[3] == "und" and found[None] != "und"
+    index = toxicity.fit(rows.selectExpr("doc_id", "text", "1 AS label"))
+    assert {r.doc_id for r in toxicity.score(rows, index).collect()} == ids

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from cohort_risk.llm import jobs, token_tree
+from cohort_risk.llm import jobs, personal, token_tree
 from cohort_risk.llm.token_tree import Counter, TokenTree
 from cohort_risk.sources.tables import read_table
 
@@ -62,3 +62,10 @@ def test_odd_rows(odd_docs, no_docs, tokenizer_dir):
         assert len(rows) == docs.count()
         assert all(r.n_tokens == 0 for r in rows if r.doc_id in (1, 2))
         assert all(r.n_tokens_edited == 0 for r in rows if r.doc_id == 4)
+
+
+def test_ids_that_no_double_holds_and_missing_ones(spark, tokenizer_dir):
+    rows = spark.createDataFrame([(None, "mail a.b@c.de now"), (2**60 + 1, "x")], "doc_id long, text string")
+    edited = rows.coalesce(1).withColumn("edits", token_tree.masking_edits("text", personal.plain_spans, "#"))
+    found = token_tree.count_after_edits(edited, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    assert {(r.doc_id, r.chars_edited) for r in found.collect()} == {(None, len("mail # now")), (2**60 + 1, 1)}
