@@ -22,6 +22,7 @@ driver; row data never leaves the executors:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -254,6 +255,35 @@ class TreeEnsemble:
         return wide.mapInPandas(run, schema).withColumn("base", F.lit(base))
 
 
+def scores_of(df: DataFrame, keep: list[str], cols: dict[str, Column], models: Sequence[TreeEnsemble],
+              explained: TreeEnsemble | None = None, batch_rows: int = 2048) -> DataFrame:
+    """The ``keep`` columns and ``scores``, the probabilities of all models, in one pass.
+
+    With ``explained``, also the ``attributions`` of that ensemble. All share one list of
+    features, which ``cols`` maps to columns. Rows are not shuffled.
+    """
+    features = models[0].features
+    kernel = explained and _ShapKernel(explained.leaf_paths(), len(features))
+    arrays = [m.node_arrays() for m in models]
+    xcols = [f"__x{i}" for i in range(len(features))]
+    wide = df.select(*[F.col(f"`{c}`") for c in keep],
+                     *[cols[f].cast("double").alias(x) for f, x in zip(features, xcols)])
+    several = T.ArrayType(T.DoubleType())
+    schema = T.StructType([*wide.schema.fields[:len(keep)], T.StructField("scores", several)])
+    if kernel:
+        schema = schema.add("attributions", several)
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[xcols].to_numpy(dtype=np.float64)
+            margins = np.array([walk_margin(a, x) for a in arrays]).reshape(len(arrays), len(pdf))
+            out = pdf[keep].assign(scores=list(1 / (1 + np.exp(-margins.T))))
+            yield out.assign(attributions=list(kernel.attributions(x, batch_rows))) if kernel else out
+
+    ensure_importable(df.sparkSession)
+    return wide.mapInPandas(run, schema)
+
+
 class _ShapKernel:
     """Vectorized path-dependent Tree SHAP over leaves grouped by path length."""
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_risk import presets
+from cohort_risk.functions.joins import join_keys
 from cohort_risk.operators.prepare import label_filter as keep_valid_labels
 from cohort_risk.session import work_path
 from cohort_risk.sources.tables import read_table
@@ -170,21 +171,16 @@ def duplicate_submission_report(spark: SparkSession, folder: str) -> DataFrame:
     per_key = per_instant.groupBy("participant_key").agg(
         F.sum("n_at").alias("n_records"), F.max("n_at").alias("max_at"))
     key_centre = subs.select("participant_key", "centro").distinct()
-    flags = key_centre.join(per_key, "participant_key").groupBy("centro").agg(
+    flags = join_keys(key_centre, per_key, ["participant_key"]).groupBy("centro").agg(
         F.count(F.when(F.col("n_records") >= 2, 1)).alias("n_resubmitted"),
         F.count(F.when(F.col("max_at") >= 2, 1)).alias("n_same_instant"))
-    return (rows.join(distinct_rows, "centro", "left").join(flags, "centro", "left")
+    return (join_keys(join_keys(rows, distinct_rows, ["centro"], "left"), flags, ["centro"], "left")
             .select("centro", "n_rows",
                     (F.col("n_rows") - F.coalesce("n_distinct", F.lit(0))).alias("n_extra_copies"),
                     F.coalesce("n_resubmitted", F.lit(0)).cast("long").alias("n_resubmitted"),
                     F.coalesce("n_same_instant", F.lit(0)).cast("long").alias("n_same_instant")))
 
 
-def _as_text(c: str, dtype: T.DataType) -> Column:
-    x = F.col(f"`{c}`")
-    return x.cast("string")
-
-
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each participant's consecutive submissions (by registered_at, then
     record_id), one row per column whose value changed. A participant has a handful

@@ -226,14 +226,15 @@ REVIEW_YEARS = 2
 def review_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Per hospital and month, the reviews that uploaded patients need under the care plan.
 
-    Each distinct line is a patient, reviewed for two years from the month of the upload
-    at the interval of its risk band. Lines with a measure that is no number are left out.
+    Each distinct line is a patient, reviewed for two years from the month (UTC) of the
+    upload at the interval of its risk band. Lines with a measure that is no number are left out.
     """
     ensemble, stage = load_stored_model(spark, folder)
     raw = read_table(spark, folder, "score_uploads").distinct()
     usable = raw.where(~F.coalesce(line_reason(raw) == "bad_number", F.lit(False)))
     scored = score_lines(parse_upload(usable), ensemble, stage, keep=["centro", "uploaded_at"])
-    patients = (scored.groupBy("centro", F.trunc("uploaded_at", "month").alias("uploaded"),
+    utc = F.to_utc_timestamp("uploaded_at", F.current_timezone())
+    patients = (scored.groupBy("centro", F.trunc(utc, "month").alias("uploaded"),
                                "risk_band").agg(F.count(F.lit(1)).alias("n")))
     plans = rules.attach_care_plan(patients)
     due = F.expr(f"sequence(review_months, {12 * REVIEW_YEARS}, review_months)")

@@ -196,3 +196,16 @@ def test_a_bundle_is_fitted_saved_and_restored(spark, sf001):
     assert all(0 <= r.risk_prob <= 1 for r in rows)
     with pytest.raises(ValueError):
         training.load_bundle(spark, f"{path}/nothing")
+
+
+def test_reviews_count_from_the_month_in_utc(spark, sf001):
+    """The same lines, whatever the zone of the session."""
+    folder = folder_with(spark, sf001, score_uploads=read_table(spark, sf001, "score_uploads").limit(20)
+                         .withColumn("uploaded_at", F.lit("2024-03-01T02:00:00Z").cast("timestamp")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        months = {str(r.month) for r in stored_model.review_workload(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert "2025-03-01" in months and "2025-02-01" not in months and max(months) == "2026-03-01"

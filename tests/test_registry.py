@@ -64,3 +64,13 @@ def test_cohort_profile_reads_only_needed_columns(spark, sf001):
     plan = registry.centre_cohort_profile(spark, sf001)._jdf.queryExecution().executedPlan()
     schemas = [line for line in plan.toString().splitlines() if "ReadSchema" in line]
     assert schemas and not any("comentarios" in line for line in schemas)
+
+
+def test_rows_without_hospital_or_participant_are_a_group(spark, tmp_path):
+    """Made-up submissions: one copied row, one participant sent twice, both without hospital."""
+    rows = [(1, None, "a", 1), (1, None, "a", 1), (2, None, "a", 2), (3, "C01", None, 3), (4, "C01", None, 3)]
+    (spark.createDataFrame(rows, "record_id long, centro string, codigo_participante string, day int")
+     .selectExpr("record_id", "centro", "codigo_participante", "timestamp_seconds(day) AS registered_at")
+     .write.parquet(f"{tmp_path}/case_records.parquet"))
+    found = {r.centro: tuple(r)[1:] for r in registry.duplicate_submission_report(spark, str(tmp_path)).collect()}
+    assert found == {None: (3, 1, 1, 0), "C01": (2, 0, 1, 1)}
