@@ -169,7 +169,7 @@ class Lattice:
                                    tokens[j] if j < len(tokens) else "") for i, j in spans], np.int64)
         at, column = np.unique(about, return_inverse=True)
         having = np.zeros((len(spans), len(at)))
-        np.add.at(having, (np.arange(len(spans))[:, None], column.reshape(len(spans), -1)), 1)
+        np.add.at(having, (np.arange(len(spans))[:, None], column.reshape(about.shape)), 1)
         nodes = sorted({0, len(tokens), *(n for span in spans for n in span)})
         number = {n: i for i, n in enumerate(nodes)}
         return cls([starts[n] for n in nodes], [all(free[i:j]) for i, j in zip(nodes, nodes[1:])],

@@ -91,5 +91,6 @@ def test_digests_and_odd_rows(spark, sf001, odd_docs, no_docs, weights):
 
 def test_without_examples_only_patterns_count(spark, no_docs):
     weights = personal.fit(no_docs)
+    assert personal.Lattice.of("no candidates, 12", []).best(weights) == []
     spans = personal.all_spans("ring (437) 555-0689 or +1 (437) 555-0689", weights)
     assert spans == [(23, 40, personal.PHONE, True)]
