@@ -19,6 +19,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,8 @@ TASKS_PER_MERGE = 64
 TOKENIZED_WORDS = 400_000
 #: Parts of words whose ids it remembers besides, at about 250 bytes each.
 MOST_PIECES = 600_000
+#: Stands between the ids of two words.
+BETWEEN = -1
 
 #: ``doc_id`` goes through pandas as text, since a null would turn its column into doubles.
 PIECE_SCHEMA = ("doc_id string, start long, length long, ids binary, doc_tokens long, "
@@ -69,7 +72,7 @@ class Pieces(dict):
         import regex
         from tokenizers import pre_tokenizers
 
-        super().__init__({" ": None})
+        super().__init__({" ": [BETWEEN]})
         self.find, self.merge = regex.compile(f" |{pattern}").findall, tokenizer.model.tokenize
         self.normalized = tokenizer.normalizer.normalize_str
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -82,21 +85,21 @@ class Pieces(dict):
         ids = self[piece] = [t.id for t in self.merge(spelt)]
         return ids
 
-    def encode(self, words: list[str]) -> list[list[int]] | None:
-        """The ids of each word, or nothing if a word has to go through the whole tokenizer."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of all words in one array, and how many each has.
+
+        Gives nothing if a word has to go through the whole tokenizer.
+        """
         if len(self) > MOST_PIECES:
             self.clear()
-            self[" "] = None
+            self[" "] = [BETWEEN]
         text = " ".join(words)
         if len(text.split()) != len(words) or any(name in text for name in self.added):
             return None
-        out: list[list[int]] = [[]]
-        for ids in map(self.__getitem__, self.find(self.normalized(text))):
-            if ids is None:
-                out.append([])
-            else:
-                out[-1] += ids
-        return out
+        found = map(self.__getitem__, self.find(self.normalized(text)))
+        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        ends = np.flatnonzero(ids == BETWEEN)
+        return ids[ids != BETWEEN], np.diff(np.concatenate(([-1], ends, [len(ids)]))) - 1
 
 
 def tokenizer_for(definition: str) -> WordTable:
@@ -116,8 +119,8 @@ def tokenizer_for(definition: str) -> WordTable:
 
         def encoded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             texts = [w.decode("utf-8", "replace") for w in words]
-            ids = pieces.encode(texts) if pieces is not None else None
-            return end_to_end(ids or [e.ids for e in tokenizer.encode_batch_fast(
+            found = pieces.encode(texts) if pieces is not None else None
+            return found or end_to_end([e.ids for e in tokenizer.encode_batch_fast(
                 texts, add_special_tokens=False)])
 
         _TOKENIZERS[key] = WordTable(encoded, np.uint32, most=TOKENIZED_WORDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -65,3 +66,15 @@ def test_documents_without_id_leave_other_ids_whole(spark, tokenizer_dir):
                                  "doc_id long, text string").coalesce(1)
     pieces = packing.pack(docs, f"{tokenizer_dir}/word_bpe_49k.json").collect()
     assert {r.doc_id for r in pieces} == {None, 2**60 + 1}
+
+
+def test_ids_are_those_of_whole_texts(tokenizer_dir):
+    """Odd signs, added tokens and unusual white space among ordinary words; made up for the test."""
+    definition = Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")
+    tokenizer, table = Tokenizer.from_str(definition), packing.tokenizer_for(definition)
+    texts = ["Don't, I'M 'S a\u0301 \u01c4x \u0391\u03a3 ok", "", "x<|endoftext|>y z", "one\u3000two three",
+             "1\u00bd \uff11\uff12 \u00b2.", " ", "ordinary words, Ordinary words."]
+    for part in (texts[:2], texts[2:4], texts[4:], texts):
+        ids, counts = table.expand([t.encode() for t in part])
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
