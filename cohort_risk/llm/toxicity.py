@@ -35,7 +35,7 @@ BLOCK = 128
 SPARE = (0.1, 0.03, 0)
 MANY = 150
 #: More than single precision can be wrong in a similarity.
-ROUNDING = 1e-5
+ROUNDING = 3e-4
 CALIBRATION_BINS = 20
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -65,17 +65,36 @@ def term_table(known: np.ndarray | None = None) -> WordTable:
     return WordTable(numbers_of)
 
 
-def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in these runs, one run after the other, and the runs' lengths."""
-    n = ends - starts
-    return np.repeat(starts - starts_of(n), n) + np.arange(n.sum()), n
-
-
 def _joined(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The values in these runs, one run after the other; for few long runs."""
     return np.concatenate([values[:0], *(values[a:b] for a, b in zip(starts.tolist(), ends.tolist()))])
 
 
+class TermLists:
+    """For every term some places with a value there; long lists also stand as full rows."""
+
+    def __init__(self, begin: np.ndarray, places: np.ndarray, values: np.ndarray, width: int,
+                 least: int) -> None:
+        self.begin, self.places, self.values, self.width = begin, places, values, width
+        long = np.flatnonzero(np.diff(begin) > least)
+        self.row = np.full(len(begin) - 1, -1, np.int32)
+        self.row[long] = np.arange(len(long))
+        self.full = np.zeros((len(long), width), np.float32)
+        for row, term in enumerate(long.tolist()):
+            own = slice(begin[term], begin[term + 1])
+            self.full[row, places[own]] = values[own]
+
+    def weighted_sum(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """At every place the sum of these terms' values, times the terms' weights."""
+        row = self.row[at]
+        full = row >= 0
+        sums = np.einsum("i,ij->j", weights[full].astype(np.float32), self.full[row[full]])
+        starts, ends = self.begin[at[~full]], self.begin[at[~full] + 1]
+        return sums + np.bincount(
+            _joined(self.places, starts, ends),
+            np.repeat(weights[~full], ends - starts) * _joined(self.values, starts, ends), self.width)
+
+
 @dataclass
 class Index:
     """Unit vectors of the examples, by example and by term; ``base`` is the chance without terms."""
@@ -96,21 +115,19 @@ class Index:
         norms = np.sqrt(sums_by_run(self.values ** 2, lengths))
         self.values /= np.repeat(np.maximum(norms, 1e-300), lengths)
         order = np.argsort(self.at, kind="stable")
-        #: Where the examples of each term begin in ``docs`` and ``posted``, and its largest weight.
-        self.begin = np.searchsorted(self.at[order], np.arange(len(self.terms) + 1))
-        self.docs = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[order]
-        self.posted = self.values[order].astype(np.float32)
-        #: Where the blocks of each term begin in ``blocks`` and ``most``, the largest weight there.
-        block = self.docs // BLOCK
+        begin = np.searchsorted(self.at[order], np.arange(len(self.terms) + 1))
+        docs = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[order]
+        posted = self.values[order].astype(np.float32)
+        n_blocks = -(-len(lengths) // BLOCK)
+        #: The weight of each term in the examples that have it.
+        self.posted = TermLists(begin, docs, posted, n_blocks * BLOCK, len(lengths) // 16)
+        block = docs // BLOCK
         new = np.flatnonzero(np.diff(self.at[order], prepend=-1) | np.diff(block, prepend=-1))
-        self.blocks, self.most = block[new], np.zeros(0, np.float32)
-        if len(new):
-            self.most = np.maximum.reduceat(self.posted, new)
-        self.block_begin = np.searchsorted(new, self.begin)
+        most = np.maximum.reduceat(posted, new) if len(new) else posted
+        #: The largest weight of each term in the blocks that have it.
+        self.most = TermLists(np.searchsorted(new, begin), block[new], most, n_blocks, n_blocks // 2)
         self.query = np.zeros(len(self.terms))
-        self.top = np.zeros(len(self.terms), np.float32)
-        if len(self.terms):
-            self.top = np.maximum.reduceat(self.posted, self.begin[:-1])
+        self.top = np.maximum.reduceat(posted, begin[:-1]) if len(self.terms) else posted
 
     def __getstate__(self) -> dict:
         """Without what follows from the fields, which is several times as large."""
@@ -131,42 +148,49 @@ class Index:
         own = slice(self.first[place], self.first[place + 1])
         return self.at[own], self.values[own]
 
+    def _cosines(self, places: np.ndarray) -> np.ndarray:
+        """Cosines of these examples with the vector in ``query``."""
+        starts, ends = self.first[places], self.first[places + 1]
+        # All terms are in range; with "clip", NumPy does not check each and is twice as fast.
+        weights = self.query.take(_joined(self.at, starts, ends), mode="clip")
+        return sums_by_run(weights * _joined(self.values, starts, ends), ends - starts)
+
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS,
                 skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of a vector's ``k`` nearest examples with a common term.
 
         Ties go by place. ``skip`` names an example that is left out.
         """
-        n = len(self.labels)
-        near, found = np.zeros((-(-n // BLOCK), BLOCK)), np.arange(0)
+        near, found = np.zeros(self.posted.width), np.arange(0)
         if skip is not None:
-            near.flat[skip] = -2
+            near[skip] = -2
         reach = weights * self.top[at]
         order = np.argsort(reach)
         sums, left = np.cumsum(reach[order]), len(order)
         for spare in SPARE:
             kept = int(np.searchsorted(sums[:left], spare))
             used, left = order[kept:left], kept
-            posted = self.begin[at[used]], self.begin[at[used] + 1]
-            near += np.bincount(_joined(self.docs, *posted), np.repeat(
-                weights[used], posted[1] - posted[0]) * _joined(self.posted, *posted),
-                near.size).reshape(near.shape)
+            near += self.posted.weighted_sum(at[used], weights[used])
+            blocks = near.reshape(-1, BLOCK)
             # The k-th best of the columns' best is no better than the k-th best of all.
-            best = near.max(axis=0)
+            best = blocks.max(axis=0)
             least = max(0.0, np.partition(best, -k)[-k] - ROUNDING) if len(near) else 0.0
-            blocks = self.block_begin[at[order[:left]]], self.block_begin[at[order[:left]] + 1]
-            more = np.bincount(_joined(self.blocks, *blocks), np.repeat(
-                weights[order[:left]], blocks[1] - blocks[0]) * _joined(self.most, *blocks), len(near))
-            open_ = np.flatnonzero(near.max(axis=1) + more >= least)
-            row, column = np.nonzero((near[open_] + more[open_, None] >= least) & (near[open_] > -1))
+            more = self.most.weighted_sum(at[order[:left]], weights[order[:left]])
+            open_ = np.flatnonzero(blocks.max(axis=1) + more >= least)
+            row, column = np.nonzero((blocks[open_] + more[open_, None] >= least) & (blocks[open_] > -1))
             found = open_[row] * BLOCK + column
             if len(found) <= MANY:
                 break
-        found = found[found < n]
+        found = found[found < len(self.labels)]
 
         self.query[at] = weights
-        run, lengths = _runs(self.first[found], self.first[found + 1])
-        scores = sums_by_run(self.query[self.at[run]] * self.values[run], lengths)
+        found = found[np.argsort(-near[found])]
+        found, rest = found[:2 * k], found[2 * k:]
+        scores = self._cosines(found)
+        if len(rest):
+            least = np.partition(scores, -k)[-k] - ROUNDING
+            rest = rest[near[rest] + more[rest // BLOCK] >= least]
+            found, scores = np.append(found, rest), np.append(scores, self._cosines(rest))
         self.query[at] = 0
         order = np.lexsort((found, -scores))[:k]
         order = order[scores[order] > 0]
