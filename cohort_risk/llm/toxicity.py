@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -109,33 +110,38 @@ class Index:
     at: np.ndarray
     counts: np.ndarray
 
-    def __post_init__(self) -> None:
+    def __getstate__(self) -> dict:
+        """Without what follows from the fields: it is several times as large, and only searches need it."""
+        return {f.name: getattr(self, f.name) for f in fields(self)}
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The weight of each term in its example's unit vector."""
+        lengths = np.diff(self.first)
+        values = (1 + np.log(self.counts, dtype=float)) * self.weights[self.at]
+        norms = np.sqrt(sums_by_run(values ** 2, lengths))
+        return values / np.repeat(np.maximum(norms, 1e-300), lengths)
+
+    @cached_property
+    def lists(self) -> tuple[TermLists, TermLists, np.ndarray]:
+        """Weights of each term in the examples, its largest in each block, and its largest of all."""
         lengths = np.diff(self.first)
-        self.values = (1 + np.log(self.counts, dtype=float)) * self.weights[self.at]
-        norms = np.sqrt(sums_by_run(self.values ** 2, lengths))
-        self.values /= np.repeat(np.maximum(norms, 1e-300), lengths)
         order = np.argsort(self.at, kind="stable")
         begin = np.searchsorted(self.at[order], np.arange(len(self.terms) + 1))
         docs = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[order]
         posted = self.values[order].astype(np.float32)
-        n_blocks = -(-len(lengths) // BLOCK)
-        #: The weight of each term in the examples that have it.
-        self.posted = TermLists(begin, docs, posted, n_blocks * BLOCK, len(lengths) // 16)
         block = docs // BLOCK
         new = np.flatnonzero(np.diff(self.at[order], prepend=-1) | np.diff(block, prepend=-1))
         most = np.maximum.reduceat(posted, new) if len(new) else posted
-        #: The largest weight of each term in the blocks that have it.
-        self.most = TermLists(np.searchsorted(new, begin), block[new], most, n_blocks, n_blocks // 2)
-        self.query = np.zeros(len(self.terms))
-        self.top = np.maximum.reduceat(posted, begin[:-1]) if len(self.terms) else posted
-
-    def __getstate__(self) -> dict:
-        """Without what follows from the fields, which is several times as large."""
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        top = np.maximum.reduceat(posted, begin[:-1]) if len(self.terms) else posted
+        n_blocks = -(-len(lengths) // BLOCK)
+        return (TermLists(begin, docs, posted, n_blocks * BLOCK, len(lengths) // 16),
+                TermLists(np.searchsorted(new, begin), block[new], most, n_blocks, n_blocks // 2), top)
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.__post_init__()
+    @cached_property
+    def query(self) -> np.ndarray:
+        """Room for the weights of a vector, at the places of its terms; zero between searches."""
+        return np.zeros(len(self.terms))
 
     def vector(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct terms of a text and their weights, as a unit vector."""
@@ -161,21 +167,22 @@ class Index:
 
         Ties go by place. ``skip`` names an example that is left out.
         """
-        near, found = np.zeros(self.posted.width), np.arange(0)
+        posted, most, top = self.lists
+        near, found = np.zeros(posted.width), np.arange(0)
         if skip is not None:
             near[skip] = -2
-        reach = weights * self.top[at]
+        reach = weights * top[at]
         order = np.argsort(reach)
         sums, left = np.cumsum(reach[order]), len(order)
         for spare in SPARE:
             kept = int(np.searchsorted(sums[:left], spare))
             used, left = order[kept:left], kept
-            near += self.posted.weighted_sum(at[used], weights[used])
+            near += posted.weighted_sum(at[used], weights[used])
             blocks = near.reshape(-1, BLOCK)
             # The k-th best of the columns' best is no better than the k-th best of all.
             best = blocks.max(axis=0)
             least = max(0.0, np.partition(best, -k)[-k] - ROUNDING) if len(near) else 0.0
-            more = self.most.weighted_sum(at[order[:left]], weights[order[:left]])
+            more = most.weighted_sum(at[order[:left]], weights[order[:left]])
             open_ = np.flatnonzero(blocks.max(axis=1) + more >= least)
             row, column = np.nonzero((blocks[open_] + more[open_, None] >= least) & (blocks[open_] > -1))
             found = open_[row] * BLOCK + column
