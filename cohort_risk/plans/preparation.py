@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohort_risk import presets
 from cohort_risk.functions.ranking import hash_ranks, running_totals, seeded_hash
 from cohort_risk.operators import clustering
+from cohort_risk.operators.correlation import correlation
 from cohort_risk.operators.encoding import (Vocabulary, distinct_levels, fit_vocabulary, one_hot_rows,
                                             vocabulary_table)
 from cohort_risk.operators.prepare import (column_roles as roles_of, filled, kept_columns,
@@ -340,17 +341,6 @@ def cluster_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- correlation
-def correlation_matrix(wide: DataFrame, names: list[str]) -> np.ndarray:
-    """Pearson correlation of the named DOUBLE columns (MLlib, distributed
-    Gramian); NaN where a column is constant."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    vec = VectorAssembler(inputCols=names, outputCol="__v", handleInvalid="keep").transform(
-        wide.select(*names)).select("__v")
-    return Correlation.corr(vec, "__v").first()[0].toArray()
-
-
 def corr_pairs(features: list[str], corr: np.ndarray, label_name: str = presets.LABEL):
     """(col_a, col_b, abs_corr) for every pair in order, label last; NaN -> None."""
     names = features + [label_name]
@@ -388,10 +378,8 @@ def pruned_features(features: list[str], corr: np.ndarray,
 def _training_corr(spark: SparkSession, folder: str):
     rows = training_rows(_records(spark, folder))
     spec = matrix_spec(rows)
-    wide = wide_matrix(rows, spec)
-    names = [f"f{i}" for i in range(len(spec.features))] + ["label"]
-    wide = wide.withColumn("label", F.col("label").cast("double"))
-    return spec.features, correlation_matrix(wide, names)
+    names = [f"f{i}" for i in range(len(spec.features))]
+    return spec.features, correlation(wide_matrix(rows, spec), [*names, "label"])
 
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:

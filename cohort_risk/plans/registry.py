@@ -63,7 +63,7 @@ def latest_submissions(df: DataFrame, columns: list[str] | None = None) -> DataF
         "participant_key", *[F.col(f"`{c}`") for c in cols], "n_submissions")
 
 
-def _input_tag(folder: str) -> str:
+def input_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
@@ -99,7 +99,7 @@ def current_cohort(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_case_records(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate the registry, keep each participant's latest submission and
     write the cohort table and the invalid-label quarantine."""
-    out_dir = work_path(spark, "ingest", _input_tag(folder))
+    out_dir = work_path(spark, "ingest", input_tag(folder))
     ingest_cohort(spark, _records(spark, folder), out_dir)
     return current_cohort(spark, out_dir).select(
         "participant_key", "record_id", "centro", "registered_at", "n_submissions",
