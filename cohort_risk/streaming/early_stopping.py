@@ -63,7 +63,7 @@ def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 
 
 def start_early_stopping(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
-                         available_now: bool = True, max_files: int = 1):
+                         available_now: bool = True, max_files: int | None = None):
     stream = read_stream(spark, source, max_files)
     ensure_importable(spark)
     per_fold = stream.groupBy(*KEYS).applyInPandasWithState(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_risk.plans import evaluation, registry
 from cohort_risk.sources.tables import read_table
-from cohort_risk.streaming.early_stopping import start_early_stopping
+from cohort_risk.streaming.early_stopping import OUTPUT_SCHEMA, start_early_stopping
 from cohort_risk.streaming.upserts import OUTPUT, cohort_table, start_case_upserts
 
 
@@ -46,3 +46,17 @@ def test_early_stopping_survives_restart(spark, odd):
     batch = evaluation.early_stopping(spark, odd)
     got = sink.read_snapshot(spark, batch.schema).select(*batch.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_small_files_share_a_batch(spark):
+    """Ten small files of made-up rounds, and one that comes later."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rounds = spark.range(100).selectExpr(
+        "1L AS run_id", "0 AS repeat_no", "CAST(id % 3 AS int) AS fold", "CAST(id AS int) AS iteration",
+        "1 / (1 + id) AS val_logloss")
+    for n_files, batches in ((10, 1), (1, 2)):
+        rounds.repartition(n_files).write.mode("append").parquet(f"{work}/src")
+        q, sink = start_early_stopping(spark, f"{work}/src", f"{work}/folds", f"{work}/ck")
+        q.awaitTermination()
+        assert len(sink.commits(spark)) == batches
+    assert {r.n_rounds for r in sink.read_snapshot(spark, OUTPUT_SCHEMA).collect()} == {33, 34}
