@@ -25,7 +25,7 @@ QUARANTINE_SCHEMA = "batch_id BIGINT, line_no INT, reason STRING"
 
 
 def start_scoring(spark: SparkSession, source: str, model_folder: str, out_dir: str,
-                  checkpoint: str, available_now: bool = True, max_files: int = 1):
+                  checkpoint: str, available_now: bool = True, max_files: int | None = None):
     from cohort_risk.streaming.sink import EpochSink
 
     ensemble, stage = load_stored_model(spark, model_folder)
