@@ -7,15 +7,17 @@ cohort of any past date can be read from it.
 
 Two tables under one root keep it: ``deliveries``, every row taken in, and ``history``, where
 each delivery adds its registry's corrected versions as a new edition. Nothing is changed in
-place: readers take each registry's newest edition.
+place: readers take each registry's newest edition. Each registry has its own folder in both, so
+the deliveries of several registries can be taken in side by side.
 """
 
 from __future__ import annotations
 
 import datetime
 import time
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_risk.session import run_path
@@ -24,6 +26,7 @@ from cohort_risk.sources.tables import read_table
 DELIVERY = ("registry_id", "as_of", "delivered_at")
 RECORD = ("registry_id", "record_id")
 VALUES = ("edad", "tamano_tumoral", "grado", "recidiva")
+REGISTRIES_AT_ONCE = 8
 
 
 def versions(deliveries: DataFrame) -> DataFrame:
@@ -37,8 +40,9 @@ def versions(deliveries: DataFrame) -> DataFrame:
              .agg(F.max("delivered_at").alias("delivered_at"))
              .withColumn("position", F.row_number().over(by_date))
              .withColumn("next_as_of", F.lead("as_of").over(by_date)))
-    states = (deliveries.select(*DELIVERY, "record_id", *VALUES).join(valid, list(DELIVERY))
-              .distinct())
+    # Dealt by record once, which serves all steps below.
+    states = (deliveries.select(*DELIVERY, "record_id", *VALUES).join(F.broadcast(valid), list(DELIVERY))
+              .repartition(*RECORD).distinct())
     # Within equal values, the position less the count so far is constant over a stretch.
     alike = Window.partitionBy(*RECORD, *VALUES).orderBy("position")
     return (states.withColumn("stretch", F.col("position") - F.row_number().over(alike))
@@ -54,18 +58,18 @@ def take_in(delivery: DataFrame, registry_id: int, root: str) -> None:
     The versions follow from the set of deliveries held, so their order does not matter, and
     taking one in again, as after a failure, changes nothing.
     """
-    delivery.write.mode("append").parquet(f"{root}/deliveries")
-    held = (delivery.sparkSession.read.schema(delivery.schema).parquet(f"{root}/deliveries")
-            .filter(F.col("registry_id") == registry_id))
+    own = f"registry={registry_id}"
+    delivery.write.mode("append").parquet(f"{root}/deliveries/{own}")
+    held = delivery.sparkSession.read.schema(delivery.schema).parquet(f"{root}/deliveries/{own}")
     (versions(held).withColumn("edition", F.lit(time.time_ns()))
-     .write.mode("append").parquet(f"{root}/history"))
+     .write.mode("append").parquet(f"{root}/history/{own}"))
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
     """The versions of every registry, as its newest edition has them."""
-    editions = spark.read.parquet(f"{root}/history")
+    editions = spark.read.parquet(f"{root}/history").drop("registry")
     newest = editions.groupBy("registry_id").agg(F.max("edition").alias("edition"))
-    return editions.join(newest, ["registry_id", "edition"]).drop("edition")
+    return editions.join(F.broadcast(newest), ["registry_id", "edition"]).drop("edition")
 
 
 def cohort_as_of(versions: DataFrame, date: datetime.date) -> DataFrame:
@@ -76,16 +80,26 @@ def cohort_as_of(versions: DataFrame, date: datetime.date) -> DataFrame:
 
 
 def versioned_case_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in the registry exports one delivery at a time, as they came, into a new history."""
+    """Take in the registry exports as they came, one delivery at a time, into a new history.
+
+    Registries don't depend on each other, so several are followed at once.
+    """
     exports = read_table(spark, folder, "registry_exports")
     root = run_path(spark, "case_history")
-    arrived = (exports.select("registry_id", "as_of", F.unix_micros("delivered_at").alias("at"))
-               .distinct().orderBy("at", "registry_id", "as_of").collect())
-    for d in arrived:
-        take_in(exports.filter((F.col("registry_id") == d["registry_id"])
-                               & (F.col("as_of") == F.lit(d["as_of"]))
-                               & (F.col("delivered_at") == F.timestamp_micros(F.lit(d["at"])))),
-                d["registry_id"], root)
+    arrived: dict[int, list[Row]] = {}
+    for d in (exports.select("registry_id", "as_of", F.unix_micros("delivered_at").alias("at"))
+              .distinct().orderBy("at", "registry_id", "as_of").collect()):
+        arrived.setdefault(d["registry_id"], []).append(d)
+
+    def follow(registry_id: int) -> None:
+        for d in arrived[registry_id]:
+            take_in(exports.filter((F.col("registry_id") == registry_id)
+                                   & (F.col("as_of") == F.lit(d["as_of"]))
+                                   & (F.col("delivered_at") == F.timestamp_micros(F.lit(d["at"])))),
+                    registry_id, root)
+
+    with ThreadPoolExecutor(max_workers=REGISTRIES_AT_ONCE) as pool:
+        list(pool.map(follow, arrived))
     if not arrived:
         return versions(exports)
     return history(spark, root)

@@ -2,6 +2,7 @@
 
 import datetime
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,15 @@ def test_late_deliveries_correct_what_was_written(spark):
     assert {(r.record_id, r.edad) for r in then.collect()} == {(1, 51.0)}
     assert case_history.cohort_as_of(found, datetime.date(2019, 1, 1)).count() == 0
     assert found.filter(F.col("tamano_tumoral").isNotNull()).count() == 0
+
+
+def test_registries_keep_apart(spark):
+    """Made-up deliveries of two registries, taken in side by side, in a folder each."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    both = spark.sql("""SELECT r AS registry_id, DATE'2020-01-01' AS as_of, TIMESTAMP'2020-02-01' AS delivered_at,
+        1L AS record_id, 50D + r AS edad, 1D AS tamano_tumoral, 'G1' AS grado, 0 AS recidiva
+        FROM VALUES (1L), (2L) AS t(r)""")
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda r: case_history.take_in(both.filter(F.col("registry_id") == r), r, root), (1, 2)))
+    assert {(r.registry_id, r.edad) for r in case_history.history(spark, root).collect()} == {(1, 51.0), (2, 52.0)}
+    assert spark.read.parquet(f"{root}/deliveries/registry=1").count() == 1
