@@ -58,6 +58,8 @@ def separation(rows: DataFrame, label: str) -> DataFrame:
     sizes = counts.groupBy("column_name").agg(
         *[F.sum(n).alias(f"all_{n}") for n in ("n1", "n0")],
         *[F.sum(F.when(held, F.col(n)).otherwise(0)).alias(f"held_{n}") for n in ("n1", "n0")])
+    # One row per column; a shuffle by column name would send each column to a single task.
+    sizes = F.broadcast(sizes)
     gap = F.abs(F.col("n1") / F.col("held_n1") - F.col("n0") / F.col("held_n0"))
     both = "held_n1 > 0 AND held_n0 > 0"
 
@@ -75,7 +77,7 @@ def separation(rows: DataFrame, label: str) -> DataFrame:
 
     missing = [F.when((F.col("all_n1") > 0) & (F.col("all_n0") > 0),
                       1 - F.col(f"held_{n}") / F.col(f"all_{n}")) for n in ("n1", "n0")]
-    return (sizes.join(of_numbers.unionByName(of_texts), "column_name", "left")
+    return (sizes.join(F.broadcast(of_numbers.unionByName(of_texts)), "column_name", "left")
             .select("column_name", F.abs(missing[0] - missing[1]).alias("missing_gap"), "distance"))
 
 

@@ -51,3 +51,16 @@ def test_times_large_numbers_and_a_single_label(spark):
     assert found["n"].distance == 1 and found["day"].distance == 0
     alone = separation(rows.filter("y = 1"), "y").collect()
     assert len(alone) == 2 and all(r.missing_gap is None and r.distance is None for r in alone)
+
+
+def test_no_column_meets_in_one_task(spark, capsys):
+    """Values are not joined by column name, which has few distinct values, also where Spark
+    cannot tell that one side is small."""
+    rows = spark.range(100).selectExpr("id", "CAST(id AS string) AS t", "CAST(id % 2 AS int) AS y")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        separation(rows, "y").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [column_name" not in capsys.readouterr().out
