@@ -4,8 +4,10 @@ against a plain walk and brute-force Shapley values."""
 import itertools
 import math
 
+import numpy as np
 import pytest
 
+from cohort_risk.operators import trees
 from cohort_risk.operators.trees import TreeEnsemble
 
 FEATURES = ["a", "b", "c"]
@@ -91,3 +93,13 @@ def test_attributions_are_shapley_values(spark, rows):
         for f in FEATURES:
             assert got[f] == pytest.approx(want[f], abs=1e-9)
         assert base + sum(got.values()) == pytest.approx(_margin(x))
+
+
+def test_tabulated_attributions_are_those_of_the_leaves(monkeypatch):
+    """Small trees are looked up in a table, larger ones are explained leaf by leaf."""
+    x = np.array([*[r[1:] for r in ROWS], (math.nan, 1.0, 5.0), (0.5, math.nan, math.nan)])
+    tabulated = trees._ShapKernel(_ensemble())
+    monkeypatch.setattr(trees, "MAX_CELLS", 0)
+    by_leaf = trees._ShapKernel(_ensemble())
+    assert len(tabulated.tables) == 2 and not by_leaf.tables
+    assert tabulated.attributions(x, 4) == pytest.approx(by_leaf.attributions(x, 4))
