@@ -3,9 +3,10 @@ unchanged by how the input is partitioned."""
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cohort_risk.operators import encoding
+from cohort_risk.operators import clustering, encoding
 from cohort_risk.plans import preparation
 from cohort_risk.plans.preparation import (holdout_quotas, ordered_fold_sizes,
                                            ordered_kfold_of, repeated_kfold_of,
@@ -80,3 +81,19 @@ def test_long_forms_take_any_number_of_levels(spark):
     some = encoding.one_hot_rows(rows.where("id IN (0, 7)"), ["id"], ["centre"], vocabulary)
     assert some.count() == 2 * 10_049
     assert [(r.id, r.dummy) for r in some.where("value = 1").collect()] == [(7, "centre_h00007")]
+
+
+def test_restarts_of_kmeans_share_their_passes(spark):
+    """Two made-up heaps of points; each pass over the rows is one job for all restarts."""
+    rows = spark.range(200).selectExpr(
+        "CAST(id % 10 AS double) AS a", "IF(id < 100, 0, 50) + CAST(id % 7 AS double) AS b")
+    spark.sparkContext.setJobGroup("kmeans", "restarts")
+    centres, cost = clustering.kmeans_fit(rows, ["a", "b"], {"a": 0.0, "b": 0.0},
+                                          {"a": (0.0, 1.0), "b": (0.0, 1.0)}, restarts=20)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    points = np.array(rows.collect())
+    far = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+    means = [points[far.argmin(axis=1) == i].mean(axis=0) for i in range(2)]
+    assert np.allclose(centres, means) and np.isclose(cost, far.min(axis=1).sum())
+    assert sorted(round(c[1] / 50) for c in centres) == [0, 1] and len(jobs) < 40
