@@ -18,8 +18,8 @@ import bisect
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -37,10 +37,11 @@ MAX_GAP = 16
 TASKS_PER_MERGE = 64
 #: Words whose ids a worker process remembers, at about 150 bytes each.
 TOKENIZED_WORDS = 400_000
-#: Parts of words whose ids it remembers besides, at about 250 bytes each.
-MOST_PIECES = 600_000
+#: Parts of words whose ids it remembers besides, at about 170 bytes each. Frequent ones are
+#: soon back when all are forgotten, and rare ones are hardly met again.
+MOST_PIECES = 100_000
 #: Stands between the ids of two words.
-BETWEEN = -1
+BETWEEN = 0xFFFFFFFF
 
 #: ``doc_id`` goes through pandas as text, since a null would turn its column into doubles.
 PIECE_SCHEMA = ("doc_id string, start long, length long, ids binary, doc_tokens long, "
@@ -65,24 +66,26 @@ class Pieces(dict):
     """Token ids of what a tokenizer's split pattern matches, each encoded once.
 
     Words that differ in case or punctuation share pieces, and a piece goes straight to
-    the tokenizer's merges.
+    the tokenizer's merges. The ids are kept as bytes, which take less memory than numbers.
     """
 
+    SPACE = np.uint32(BETWEEN).tobytes()
+
     def __init__(self, tokenizer, pattern: str) -> None:
         import regex
         from tokenizers import pre_tokenizers
 
-        super().__init__({" ": [BETWEEN]})
+        super().__init__({" ": self.SPACE})
         self.find, self.merge = regex.compile(f" |{pattern}").findall, tokenizer.model.tokenize
         self.normalized = tokenizer.normalizer.normalize_str
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         # Visible ASCII signs stand for their own bytes.
         spelt = piece if piece.isascii() and piece.isprintable() else (
             self.as_bytes.pre_tokenize_str(piece)[0][0])
-        ids = self[piece] = [t.id for t in self.merge(spelt)]
+        ids = self[piece] = array("I", [t.id for t in self.merge(spelt)]).tobytes()
         return ids
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
@@ -92,12 +95,12 @@ class Pieces(dict):
         """
         if len(self) > MOST_PIECES:
             self.clear()
-            self[" "] = [BETWEEN]
+            self[" "] = self.SPACE
         text = " ".join(words)
         if len(text.split()) != len(words) or any(name in text for name in self.added):
             return None
         found = map(self.__getitem__, self.find(self.normalized(text)))
-        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        ids = np.frombuffer(b"".join(found), np.uint32)
         ends = np.flatnonzero(ids == BETWEEN)
         return ids[ids != BETWEEN], np.diff(np.concatenate(([-1], ends, [len(ids)]))) - 1
 

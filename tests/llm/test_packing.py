@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,8 @@ from cohort_risk.llm import packing
 from cohort_risk.sources.tables import read_table
 
 FILE = "word_bpe_49k.json"
+#: Spells a number without digits, which a tokenizer would take one by one.
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
 
 
 def check_packed(docs, path, window=2048):
@@ -78,3 +81,15 @@ def test_ids_are_those_of_whole_texts(tokenizer_dir):
         ids, counts = table.expand([t.encode() for t in part])
         want = [tokenizer.encode(t, add_special_tokens=False).ids for t in part]
         assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_rare_words_take_little_memory(tokenizer_dir):
+    """A worker keeps its table between tasks, so parts of words must not pile up in it."""
+    definition = Path(tokenizer_dir, FILE).read_text(encoding="utf-8")
+    pieces = packing.Pieces(Tokenizer.from_str(definition), packing.split_pattern(definition))
+    tracemalloc.start()
+    for start in range(0, 300_000, 10_000):
+        pieces.encode([f"q{i:x}".translate(LETTERS) for i in range(start, start + 10_000)])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 30_000_000
