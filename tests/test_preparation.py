@@ -97,3 +97,13 @@ def test_restarts_of_kmeans_share_their_passes(spark):
     means = [points[far.argmin(axis=1) == i].mean(axis=0) for i in range(2)]
     assert np.allclose(centres, means) and np.isclose(cost, far.min(axis=1).sum())
     assert sorted(round(c[1] / 50) for c in centres) == [0, 1] and len(jobs) < 40
+
+
+def test_points_are_added_to_their_nearest_centre():
+    random = np.random.default_rng(4)
+    x, centres = random.integers(-3, 4, (5000, 2)).astype(float), random.integers(-3, 4, (6, 3, 2)).astype(float)
+    sums = clustering.sums_by_centre(x, centres)
+    for own, found in zip(centres, sums):
+        nearest = ((x[:, None] - own) ** 2).sum(axis=2).argmin(axis=1)  # the first on ties
+        for i in range(3):
+            assert found[i].tolist() == [*x[nearest == i].sum(axis=0), (nearest == i).sum()]
