@@ -103,3 +103,16 @@ def test_tabulated_attributions_are_those_of_the_leaves(monkeypatch):
     by_leaf = trees._ShapKernel(_ensemble())
     assert len(tabulated.tables) == 2 and not by_leaf.tables
     assert tabulated.attributions(x, 4) == pytest.approx(by_leaf.attributions(x, 4))
+
+
+def test_models_that_share_trees_walk_them_once(monkeypatch):
+    """Each model has the margin of its own trees, by table and by walk."""
+    both = _ensemble()
+    models = [TreeEnsemble({t: both.trees[t] for t in own}, both.features) for own in ([0, 1], [0], [1])]
+    x = np.array([*[r[1:] for r in ROWS], (math.nan, 1.0, 5.0), (0.5, math.nan, math.nan)])
+    want = np.array([trees.walk_margin(m.node_arrays(), x) for m in models]).T
+    shared = trees._Margins(models)
+    assert len(shared.trees) == 2
+    assert shared.of(x, 4) == pytest.approx(want)
+    monkeypatch.setattr(trees, "MAX_CELLS", 0)
+    assert trees._Margins(models).of(x, 4) == pytest.approx(want)
