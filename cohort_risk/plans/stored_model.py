@@ -126,13 +126,21 @@ def align_features(spark: SparkSession, folder: str) -> DataFrame:
         .alias("a")).select(*LINE_KEYS, "a.*")
 
 
-def attributions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct registry row: arrays of feature values and attributions in
-    model feature order, and the base value."""
+def attributions(spark: SparkSession, folder: str,
+                 with_values: bool = False) -> tuple[DataFrame, list[str]]:
+    """Per distinct registry row: arrays of attributions and, if asked for, feature values in
+    model feature order, and the base value; then the features.
+
+    Copies are removed after the features are made, as numbers are grouped without a sort.
+    """
     ensemble, stage = load_stored_model(spark, folder)
-    rows = distinct_submissions(_records(spark, folder))
-    cols = feature_columns(rows, ensemble.features, stage)
-    return ensemble.shap_frame(rows, ["record_id"], cols), ensemble.features
+    records = _records(spark, folder)
+    made = feature_columns(records, ensemble.features, stage)
+    cols = {f: F.col(f"x{i}") for i, f in enumerate(ensemble.features)}
+    rows = distinct_submissions(records.select(
+        "record_id", *[made[f].alias(f"x{i}") for i, f in enumerate(ensemble.features)]))
+    return (ensemble.shap_frame(rows, ["record_id"], cols, with_values=with_values),
+            ensemble.features)
 
 
 def shap_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +155,7 @@ def shap_values(spark: SparkSession, folder: str) -> DataFrame:
 def shap_summary(spark: SparkSession, folder: str, top: int = presets.SHAP_TOP) -> DataFrame:
     """The features with the largest mean absolute attribution, with spread and
     correlation between the feature value and its attribution."""
-    frame, features = attributions(spark, folder)
+    frame, features = attributions(spark, folder, with_values=True)
     names = F.array(*[F.lit(f) for f in features])
     long = frame.select(F.posexplode(F.arrays_zip("values", "attributions")).alias("i", "va")) \
         .select(F.element_at(names, F.col("i") + 1).alias("feature"),

@@ -128,3 +128,9 @@ def test_node_table_validation_on_small_cases():
                 [(0, 0, None, 1.0, 1, 2, None, 2.0), good[1], good[2]]):
         with pytest.raises(ValueError):
             TreeEnsemble.from_rows([dict(zip(keys, r)) for r in bad])
+
+
+def test_attributions_remove_copies_without_a_sort(spark, sf001):
+    """The rows are grouped as numbers; texts would have to be sorted first."""
+    plan = stored_model.shap_values(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
