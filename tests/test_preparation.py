@@ -7,10 +7,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohort_risk.operators import clustering, encoding
-from cohort_risk.plans import preparation
+from cohort_risk.operators.prepare import label_filter
+from cohort_risk.plans import preparation, training
 from cohort_risk.plans.preparation import (holdout_quotas, ordered_fold_sizes,
                                            ordered_kfold_of, repeated_kfold_of,
                                            stratified_split_of)
+from cohort_risk.sources.tables import read_table
 
 
 def _rows(spark, n0=137, n1=41):
@@ -107,3 +109,26 @@ def test_points_are_added_to_their_nearest_centre():
         nearest = ((x[:, None] - own) ** 2).sum(axis=2).argmin(axis=1)  # the first on ties
         for i in range(3):
             assert found[i].tolist() == [*x[nearest == i].sum(axis=0), (nearest == i).sum()]
+
+
+def test_short_rows_give_the_whole_matrix(spark):
+    """Made-up submissions with gaps, odd spellings and copies."""
+    cells = [(1, 50.0, "G1", "sí", 0), (2, None, "G1 ", None, 1), (3, float("nan"), None, "sí", 1),
+             (4, -1.0, "G2", "no", 0), (5, 7.5, "g1", "Sí", 1)]
+    rows = spark.createDataFrame(cells, "record_id long, edad double, grado string, diabetis string, recidiva int")
+    spec = preparation.matrix_spec(rows)
+    coded = preparation.coded_rows(rows.union(rows), spec)
+    wide = preparation.wide_matrix(rows, spec)
+    found = preparation.matrix_of_codes(coded, spec)
+    assert found.columns == wide.columns and len(spec.features) == 1 + 3 + 2
+    assert sorted(found.collect()) == sorted(wide.collect())
+
+
+def test_a_fit_removes_copies_without_a_sort(spark, sf001):
+    records = read_table(spark, sf001, "case_records")
+    fit = training.fit_matrix(label_filter(records.union(records)), training.TrainingConfig(kmeans_restarts=1))
+    ids = label_filter(records).select("record_id").distinct().count()
+    assert fit.n0 + fit.n1 == fit.wide.count() == ids
+    coded = preparation.coded_rows(label_filter(records), fit.spec)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan and plan.count("Exchange") == 1
