@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohort_risk import presets
 from cohort_risk.plans.registry import participant_key
@@ -45,14 +46,21 @@ def start_case_upserts(spark: SparkSession, source: str, table_dir: str, checkpo
     return writer.start(), sink
 
 
-def cohort_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current cohort table written by the upsert stream."""
+def cohort_table(spark: SparkSession, table_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The current cohort table written by the upsert stream, or the given columns of it.
+
+    The newest row of a key is chosen as a whole, so columns that are dropped only
+    afterwards would still be read and shuffled.
+    """
     sink = EpochSink(table_dir)
     done = sink.latest_epoch(spark)
     if done is None:
         raise ValueError(f"no committed cohort table under {table_dir}")
     schema = spark.read.parquet(sink.data_path(*done)).schema
-    return sink.read_latest(spark, schema, ["participant_key"])
+    if columns is None:
+        return sink.read_latest(spark, schema, ["participant_key"])
+    needed = T.StructType([f for f in schema if f.name in {"participant_key", *columns}])
+    return sink.read_latest(spark, needed, ["participant_key"]).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def stream_case_upserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +69,4 @@ def stream_case_upserts(spark: SparkSession, folder: str) -> DataFrame:
     query, _ = start_case_upserts(spark, table_path(folder, "case_records"), f"{work}/cohort",
                                   f"{work}/checkpoint")
     query.awaitTermination()
-    return cohort_table(spark, f"{work}/cohort").select(*OUTPUT)
+    return cohort_table(spark, f"{work}/cohort", OUTPUT)

@@ -1,6 +1,7 @@
 """Streams give the batch answer, also when stopped and restarted midway from
 their checkpoint with more files arriving in between."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -33,6 +34,32 @@ def test_case_upserts_survive_restart(spark, odd):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_case_upserts_read_only_the_columns_asked_for(spark, capsys):
+    """Made-up submissions in two arrivals: null codes, a copy in each arrival, a late older
+    submission and a column that the report leaves out."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = ("record_id long, codigo_participante string, centro string, registered_at timestamp, "
+              "recidiva int, comentarios string")
+    day = [datetime.datetime(2020, 1, d) for d in range(1, 6)]
+    first = [(1, " p1", "C1", day[2], 0, "a"), (1, " p1", "C1", day[2], 0, "a"),
+             (2, None, "C1", day[1], None, None)]
+    later = [(1, " p1", "C1", day[2], 0, "a"), (3, "P1 ", "C2", day[0], 1, "b"),
+             (4, None, None, day[3], 1, "c"), (5, "", "C3", day[0], 0, "d")]
+    for rows in (first, later):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/src")
+        q, _ = start_case_upserts(spark, f"{work}/src", f"{work}/cohort", f"{work}/ck")
+        q.awaitTermination()
+    found = cohort_table(spark, f"{work}/cohort", OUTPUT)
+    assert found.columns == OUTPUT
+    assert {r.participant_key: (r.record_id, r.centro, r.n_submissions, r.recidiva)
+            for r in found.collect()} == {"P1": (1, "C1", 2, 0), None: (4, None, 2, 1), "": (5, "C3", 1, 0)}
+    whole = cohort_table(spark, f"{work}/cohort")
+    assert {"codigo_participante", "comentarios", *OUTPUT} == set(whole.columns)
+    assert sorted(map(str, whole.select(*OUTPUT).collect())) == sorted(map(str, found.collect()))
+    found.explain()
+    assert "comentarios" not in capsys.readouterr().out
+
+
 def test_early_stopping_survives_restart(spark, odd):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rounds = read_table(spark, odd, "boost_rounds")
