leakage_audit: shuffle digests of long texts instead of the texts

Symptom: The audit only asks which texts are equal, but shuffled every comment in full twice: to drop copies of rows, and to count values.
Evidence: On 804,494 submissions (0.07 GB) it wrote and read 351 MB of shuffle data, 181 MB for the copies and 125 MB for the counts.
Fix: Texts of more than 32 bytes are replaced by a 128-bit digest before copies are dropped. Shorter texts stay as they are.
Effect: at 1 GB of input CPU 639 -> 629 s, shuffle 3.50 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 2884 -> 2360 s, shuffle 21.06 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.10 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 822 -> 657 s, shuffle 3.50 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -18,9 +18,24 @@ from cohort_risk.sources.tables import read_table
 #: Text values that fewer than one in so many rows hold count as one value.
 RARE_ONE_IN = 100
 
+#: Texts of more bytes are compared by their digest.
+LONG_TEXT = 32
+
 FRACTIONS = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
+def short_texts(rows: DataFrame) -> DataFrame:
+    """The rows with their texts as bytes, and a 128-bit digest in place of each long one.
+
+    The report only asks which texts are equal, so long comments need not be shuffled.
+    """
+    def short(text: Column) -> Column:
+        return F.when(F.octet_length(text) > LONG_TEXT, F.unhex(F.md5(text))).otherwise(text.cast("binary"))
+
+    return rows.select(*[short(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f"`{f.name}`") for f in rows.schema.fields])
+
+
 def _cell(name: str, kind: T.DataType) -> Column:
     """The value of a column as fraction, whole number or text; all null when missing."""
     value = F.col(f"`{name}`")
@@ -33,10 +48,12 @@ def _cell(name: str, kind: T.DataType) -> Column:
         whole = F.unix_micros(value)
     elif isinstance(kind, (T.IntegralType, T.BooleanType)):
         whole = value
-    else:
+    elif isinstance(kind, T.BinaryType):
         text = value
+    else:
+        text = value.cast("string")
     return F.struct(F.lit(name).alias("column_name"), fraction.cast("double").alias("fraction"),
-                    whole.cast("long").alias("whole"), text.cast("string").alias("text"))
+                    whole.cast("long").alias("whole"), text.cast("binary").alias("text"))
 
 
 def separation(rows: DataFrame, label: str) -> DataFrame:
@@ -87,5 +104,5 @@ def leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
     kept = set(kept_columns(records.columns))
     names = spark.createDataFrame([(c, c in kept) for c in records.columns if c != presets.LABEL],
                                   "column_name STRING, kept BOOLEAN")
-    found = separation(label_filter(records).distinct(), presets.LABEL)
+    found = separation(short_texts(label_filter(records)).distinct(), presets.LABEL)
     return names.join(found, "column_name", "left").select("column_name", "missing_gap", "distance", "kept")

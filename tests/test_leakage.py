@@ -6,7 +6,7 @@ import math
 import pytest
 
 from cohort_risk.plans import leakage
-from cohort_risk.plans.leakage import separation
+from cohort_risk.plans.leakage import separation, short_texts
 from cohort_risk.sources.tables import read_table
 
 
@@ -43,6 +43,18 @@ def test_registry_columns(spark, request, table):
     assert found["edad"].kept and not found["fecha_recidiva"].kept
 
 
+def test_long_texts_count_by_their_digest(spark):
+    """Made-up comments: missing, empty, at the limit and beyond, some with the same beginning,
+    and each row twice."""
+    texts = [None, "", "a" * 32, "a" * 33, "á" * 16, "á" * 17, "long comment " * 50 + "1", "long comment " * 50 + "2"]
+    held = [(i, texts[i * i % 11 % 8], i % 3 % 2) for i in range(160)]
+    rows = short_texts(spark.createDataFrame(held + held, "id long, comment string, y int")).distinct()
+    assert rows.selectExpr("max(octet_length(comment))").first()[0] == 32
+    found = {r.column_name: r for r in separation(rows, "y").collect()}["comment"]
+    gap, distance = _plain([r[1] for r in held], [r[2] for r in held])
+    assert found.missing_gap == pytest.approx(gap) and found.distance == pytest.approx(distance)
+
+
 def test_times_large_numbers_and_a_single_label(spark):
     """2**60 and 2**60 + 1 are the same double."""
     day = datetime.date(2020, 1, 1)
